@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gpsflow.functions.hexgrid import DEFAULT_RES, cell_of
+from gpsflow.functions.hexgrid import DEFAULT_RES, with_cell
 
 TRIP = "randomized_id"
 CELL = "h3_index"
@@ -28,7 +28,7 @@ POINT_BLOCK = 1 << 16  # point ids per bucket block: bounds rows per task in tri
 
 def with_cells(df: DataFrame, res: int = DEFAULT_RES, out: str = CELL) -> DataFrame:
     """Add the resolution-``res`` cell of (lat, lng); NULL when either is NULL or NaN."""
-    return df.withColumn(out, cell_of(F.col("lat"), F.col("lng"), res))
+    return with_cell(df, "lat", "lng", res, out)
 
 
 def _order_value(order_by: str) -> Column:

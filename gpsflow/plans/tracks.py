@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gpsflow.functions.hexgrid import cell_of
 from gpsflow.operators import routes as R
 from gpsflow.operators import safety as S
 from gpsflow.operators import trips as TR
@@ -25,7 +24,7 @@ def _cells(spark, folder, res=9):
 
 def index_points(spark: SparkSession, folder: str) -> DataFrame:
     """Resolution-9 cell of every point."""
-    return read_points(spark, folder).select("point_id", cell_of(F.col("lat"), F.col("lng"), 9).alias("h3_index"))
+    return TR.with_cells(read_points(spark, folder).select("point_id", "lat", "lng")).select("point_id", "h3_index")
 
 
 def enriched_points(spark: SparkSession, folder: str) -> DataFrame:
