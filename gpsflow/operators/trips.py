@@ -8,10 +8,9 @@ One trip id can hold a large share of all rows (a shared device), so nothing
 here puts a whole trip into one task:
 
 * endpoints are a ``min_by`` / ``max_by`` aggregation, combined map-side;
-* positions within a trip are computed per *bucket* -- a run of the trip's
-  order that shares one order value and one block of ``point_id`` values, so a
-  bucket never holds more than ``POINT_BLOCK`` rows -- and a small window over
-  bucket summaries carries counts and the previous value across buckets.
+* positions within a trip come from a global range-partitioned sort, so one
+  trip spreads over many partitions, and the previous point is found by a
+  join on global position (see ``trip_sequence``).
 """
 
 from __future__ import annotations
@@ -20,10 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gpsflow.functions.hexgrid import DEFAULT_RES, with_cell
+from gpsflow.session import shared_folder
 
 TRIP = "randomized_id"
 CELL = "h3_index"
-POINT_BLOCK = 1 << 16  # point ids per bucket block: bounds rows per task in trip windows
 
 
 def with_cells(df: DataFrame, res: int = DEFAULT_RES, out: str = CELL) -> DataFrame:
@@ -82,40 +81,52 @@ def trip_sequence(points: DataFrame, order_by: str = "azm", value_col: str = "az
 
     Returns point_id, randomized_id, seq (1-based) and ``prev_value`` (NULL on
     a trip's first point).  Rows with NULL trip id are left out.
+
+    No step groups a trip into one task, however large the trip:
+
+    1. a global sort by (trip, order key) range-partitions the rows, so one
+       trip spreads over as many partitions as its size needs; the sorted rows
+       are checkpointed so every later step sees the same partitions;
+    2. a row's global position is its partition's offset (a running sum over
+       one count per partition) plus its index inside the partition;
+    3. the previous row is found by an equi-join on position, which shuffles
+       evenly by position, not by trip;
+    4. a trip's first position is a running maximum of trip-start positions,
+       within each sorted partition and carried in from earlier partitions.
     """
+    spark = points.sparkSession
+    shared_folder(spark)
     v = _order_value(order_by)
     val = F.nanvl(F.col(value_col), F.lit(None).cast("double")) if value_col in ("azm", "lat", "lng", "alt", "spd") \
         else F.col(value_col)
     base = (points.where(F.col(TRIP).isNotNull())
+            .select("point_id", TRIP, v.isNull().alias("_missing"), v.alias("_ov"), val.alias("_val")))
+    ordered = (base.orderBy(TRIP, "_missing", "_ov", "point_id")
+               .select("point_id", TRIP, "_val",
+                       F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+               .checkpoint(eager=True))
+    # one row per sorted partition: bounded by the partition count, not by the data
+    parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_mid0"))
+    every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_part", "_mid0", F.coalesce(F.sum("_n").over(every), F.lit(0)).alias("_offset"))
+    placed = (ordered.join(F.broadcast(parts), "_part")
+              .select("point_id", TRIP, "_val", "_part",
+                      (F.col("_offset") + F.col("_mid") - F.col("_mid0")).alias("_pos")))
+    before = placed.select((F.col("_pos") + 1).alias("_pos"), F.col(TRIP).alias("_prev_trip"),
+                           F.col("_val").alias("_prev_val"))
+    linked = placed.join(before, "_pos", "left").select(
+        "point_id", TRIP, "_part", "_pos", "_prev_val",
+        (F.col("_prev_trip").isNull() | (F.col("_prev_trip") != F.col(TRIP))).alias("_start"))
+    start_pos = F.when(F.col("_start"), F.col("_pos"))
+    in_part = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    carried = linked.select("*", F.max(start_pos).over(in_part).alias("_first_here"))
+    last_start = carried.groupBy("_part").agg(F.max(start_pos).alias("_part_start"))
+    last_start = last_start.select(
+        "_part", F.max("_part_start").over(every).alias("_carry_in"))
+    return (carried.join(F.broadcast(last_start), "_part")
             .select("point_id", TRIP,
-                    v.isNull().alias("_missing"),
-                    v.alias("_ov"),
-                    F.floor(F.col("point_id") / POINT_BLOCK).alias("_block"),
-                    val.alias("_val")))
-    bucket = [TRIP, "_missing", "_ov", "_block"]
-    stats = (base.groupBy(*bucket)
-             .agg(F.count(F.lit(1)).alias("_n"), F.max_by("_val", "point_id").alias("_last_val")))
-    across = Window.partitionBy(TRIP).orderBy("_missing", "_ov", "_block")
-    stats = stats.select(
-        *bucket,
-        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.lag("_last_val").over(across).alias("_prev_bucket_val"),
-    )
-    within = Window.partitionBy(*bucket).orderBy("point_id")
-    numbered = base.select(
-        *bucket, "point_id",
-        F.row_number().over(within).alias("_rn"),
-        F.lag("_val").over(within).alias("_prev_in_bucket"),
-    )
-    p, s = numbered.alias("p"), stats.alias("s")
-    joined = p.join(s, [F.col(f"p.{c}").eqNullSafe(F.col(f"s.{c}")) for c in bucket]).select(
-        F.col("p.point_id").alias("point_id"), F.col(f"p.{TRIP}").alias(TRIP), "p._rn", "p._prev_in_bucket",
-        "s._offset", "s._prev_bucket_val")
-    return joined.select(
-        "point_id", TRIP,
-        (F.col("_offset") + F.col("_rn")).cast("long").alias("seq"),
-        F.when(F.col("_rn") > 1, F.col("_prev_in_bucket")).otherwise(F.col("_prev_bucket_val")).alias("prev_value"),
-    )
+                    (F.col("_pos") - F.coalesce(F.col("_first_here"), F.col("_carry_in")) + 1).cast("long").alias("seq"),
+                    F.when(~F.col("_start"), F.col("_prev_val")).alias("prev_value")))
 
 
 def heading_change(points: DataFrame, order_by: str = "azm") -> DataFrame:
