@@ -95,3 +95,13 @@ def approx_cell_trip_counts(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (cells.where(F.col(CELL).isNotNull()).groupBy(CELL)
             .agg(F.count(F.lit(1)).alias("points"), F.approx_count_distinct(TRIP, rsd).alias("_trips"))
             .select(CELL, "points", F.least(F.col("_trips"), F.col("points")).alias("trips")))
+
+
+def cell_demand_by_hour(cells: DataFrame) -> DataFrame:
+    """Rows per cell and hour of day (0-23) of fix time: the daily demand profile of each cell.
+
+    Rows without a cell or a fix time are left out.
+    """
+    return (cells.where(F.col(CELL).isNotNull() & F.col("ts").isNotNull())
+            .groupBy(CELL, F.hour("ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("count")))

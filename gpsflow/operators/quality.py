@@ -59,3 +59,25 @@ def late_arrivals(points: DataFrame, late_after_seconds: int = LATE_AFTER_SECOND
 def preview_points(points: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows in file order (smallest point_id)."""
     return points.orderBy("point_id").limit(n)
+
+
+def trip_summary(points: DataFrame) -> DataFrame:
+    """Per non-NULL trip: rows, located rows, first and last fix time, span and mean known speed.
+
+    A located row has both coordinates (NaN counts as missing); a known speed
+    is non-negative (-1 marks an unknown speed).  One aggregation, combined
+    map-side, so a trip of any size costs no single task more than its share.
+    """
+    real = {c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in ("lat", "lng", "spd")}
+    spd = real["spd"]
+    return (points.where(F.col("randomized_id").isNotNull())
+            .groupBy("randomized_id")
+            .agg(F.count(F.lit(1)).alias("points"),
+                 F.count(F.when(real["lat"].isNotNull() & real["lng"].isNotNull(), 1)).alias("located_points"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                 F.avg(F.when(spd >= 0, spd)).alias("mean_speed"))
+            .withColumn("span_seconds",
+                        (F.unix_micros(F.col("last_ts").cast("timestamp"))
+                         - F.unix_micros(F.col("first_ts").cast("timestamp"))) / F.lit(1e6))
+            .select("randomized_id", "points", "located_points", "first_ts", "last_ts", "span_seconds",
+                    "mean_speed"))

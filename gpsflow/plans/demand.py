@@ -120,3 +120,8 @@ def predicted_heat_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def allocate_observed(spark: SparkSession, folder: str) -> DataFrame:
     return _allocate_observed(D.cell_demand(_cells(spark, folder)), 100)
+
+
+def cell_demand_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per cell and hour of day of fix time."""
+    return D.cell_demand_by_hour(TR.with_cells(read_points(spark, folder).select("ts", "lat", "lng")))

@@ -25,6 +25,7 @@ from gpsflow.operators import trips as TR
 from gpsflow.operators.quality import late_arrivals as _late_arrivals
 from gpsflow.operators.quality import point_quality_report as _point_quality_report
 from gpsflow.operators.quality import preview_points as _preview_points
+from gpsflow.operators.quality import trip_summary as _trip_summary
 from gpsflow.session import fresh_path, output_path
 from gpsflow.sources.tracks import (
     MEASURES, POINT_COLUMNS, read_csv_table, read_points, read_points_raw, write_csv_table, write_json_layer,
@@ -122,3 +123,8 @@ def exploration_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = ["POINT_COLUMNS"]
+
+
+def trip_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trip: rows, located rows, first and last fix time, span in seconds and mean known speed."""
+    return _trip_summary(read_points(spark, folder))

@@ -60,6 +60,21 @@ SELECT e.forecast_id, e.run_id, e.h3_index, e.predicted_demand,
 FROM eligible e JOIN totals t ON e.run_id = t.run_id
 """
 
+# Per trip: rows, located rows, first and last fix time, span and mean known (non-negative) speed.
+TRIP_SUMMARY = """
+SELECT randomized_id,
+       count(*) AS points,
+       count(*) FILTER (WHERE lat IS NOT NULL AND lng IS NOT NULL
+                        AND CAST(lat AS VARCHAR) NOT IN ('nan', '-nan')
+                        AND CAST(lng AS VARCHAR) NOT IN ('nan', '-nan')) AS located_points,
+       min(ts) AS first_ts, max(ts) AS last_ts,
+       date_diff('microsecond', min(ts), max(ts)) / 1e6 AS span_seconds,
+       avg(spd) FILTER (WHERE spd >= 0 AND CAST(spd AS VARCHAR) NOT IN ('nan', '-nan')) AS mean_speed
+FROM track_points
+WHERE randomized_id IS NOT NULL
+GROUP BY randomized_id
+"""
+
 QUERIES: dict[str, str] = {
     "physical_anomalies": PHYSICAL_ANOMALIES,
     "late_arrivals": LATE_ARRIVALS,
@@ -67,4 +82,5 @@ QUERIES: dict[str, str] = {
     "cell_value_sum": CELL_VALUE_SUM,
     "eligible_cells": ELIGIBLE_CELLS,
     "allocate_predicted": ALLOCATE_PREDICTED,
+    "trip_summary": TRIP_SUMMARY,
 }

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gpsflow.operators.ranking import broadcast_if_small
+
 # Tokens that mean a missing value (case matters).
 MISSING_TOKENS = ["", "NA", "NaN", "nan", "null", "N/A"]
 REQUIRED_FIELDS = ["randomized_id", "lat", "lng", "alt", "spd", "azm"]
@@ -169,7 +171,7 @@ class UploadStore:
         if not self._exists(path):
             return None
         batches = self.ledger().select("batch").distinct()
-        return self.spark.read.parquet(path).join(F.broadcast(batches), "batch", "left_semi").drop("batch")
+        return self.spark.read.parquet(path).join(broadcast_if_small(batches), "batch", "left_semi").drop("batch")
 
     def points(self) -> DataFrame | None:
         """Loaded points of committed batches."""

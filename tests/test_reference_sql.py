@@ -19,6 +19,7 @@ QUERIES = {
     "cell_value_sum": PD.cell_value_sum,
     "eligible_cells": PA.eligible_cells,
     "allocate_predicted": PA.allocate_predicted,
+    "trip_summary": PJ.trip_summary,
 }
 
 
