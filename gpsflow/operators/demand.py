@@ -105,3 +105,18 @@ def cell_demand_by_hour(cells: DataFrame) -> DataFrame:
     return (cells.where(F.col(CELL).isNotNull() & F.col("ts").isNotNull())
             .groupBy(CELL, F.hour("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("count")))
+
+
+def forecast_vs_observed(forecasts: DataFrame, cell_counts: DataFrame) -> DataFrame:
+    """Per forecast run and cell: predicted demand (summed as in ``cell_value_sum``) beside observed points.
+
+    observed is the cell's point count, 0 for a forecast cell where no point
+    fell; error = predicted - observed.  Both sides are aggregated before the
+    join, so it is keyed by cell with one row per cell on the observed side.
+    """
+    predicted = cell_value_sum(forecasts).withColumnRenamed("value", "predicted")
+    observed = cell_counts.select(CELL, F.col("count").alias("observed"))
+    return (predicted.join(observed, CELL, "left")
+            .select("run_id", CELL, "predicted",
+                    F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed"))
+            .withColumn("error", F.col("predicted") - F.col("observed")))

@@ -125,3 +125,9 @@ def allocate_observed(spark: SparkSession, folder: str) -> DataFrame:
 def cell_demand_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Points per cell and hour of day of fix time."""
     return D.cell_demand_by_hour(TR.with_cells(read_points(spark, folder).select("ts", "lat", "lng")))
+
+
+def forecast_vs_observed(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted demand of every forecast run and cell beside the observed point count."""
+    observed = D.cell_demand(TR.with_cells(read_points(spark, folder).select("lat", "lng")))
+    return D.forecast_vs_observed(read_forecasts(spark, folder), observed)
