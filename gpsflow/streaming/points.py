@@ -8,7 +8,8 @@ the last committed batch and a replayed batch writes nothing twice.
 
 * cell demand: running point count per cell;
 * window demand: point count per cell and 15-minute window of fix time, late
-  rows included however late (no watermark drops them);
+  rows included however late (no watermark drops them); stored by day, and a
+  batch rewrites only the days it touches;
 * physical alerts: fixes above the speed or altitude limit, appended by the
   file sink, which commits each batch once;
 * OD matrix: per-trip endpoint state; a batch moves a trip's points from its
@@ -32,7 +33,7 @@ from gpsflow.operators import incremental as I
 from gpsflow.operators import safety as S
 from gpsflow.operators.trips import CELL, TRIP, with_cells
 from gpsflow.sources.tracks import POINT_SCHEMA, nan_to_null
-from gpsflow.streaming.tables import AppendTable, Ledger, VersionedTable
+from gpsflow.streaming.tables import AppendTable, Ledger, PartitionedVersionedTable, VersionedTable
 
 ALERT_COLUMNS = ["point_id", "randomized_id", "h3_index", "ts", "received_at", "spd", "alt"]
 TURN_SCHEMA = T.StructType([T.StructField("point_id", T.LongType()), T.StructField(TRIP, T.LongType()),
@@ -90,16 +91,31 @@ class CellDemandJob:
 
 
 class WindowDemandJob(CellDemandJob):
-    """Point count per cell and 15-minute window of fix time."""
+    """Point count per cell and 15-minute window of fix time, stored by day of the window.
+
+    A batch rewrites only the days its rows fall in, so late rows reopen their
+    own day and the rest of the table is left as it is.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.ledger = Ledger(spark, root)
-        self.counts = VersionedTable(spark, root, "window_counts", I.WINDOW_COUNT_SCHEMA, self.ledger)
+        schema = T.StructType(I.WINDOW_COUNT_SCHEMA.fields + [T.StructField("day", T.DateType())])
+        self.counts = PartitionedVersionedTable(spark, root, "window_counts", schema, "day", self.ledger)
         self.checkpoint = os.path.join(root, "_checkpoint")
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        new = I.window_counts(with_cells(batch.select("ts", "lat", "lng")))
-        self.counts.write(I.merge_counts(self.counts.current(), new, [CELL, "window_start"]), name)
+        new = I.window_counts(with_cells(batch.select("ts", "lat", "lng"))) \
+            .withColumn("day", F.to_date("window_start")).persist()
+        try:
+            days = new.select(F.col("day").cast("string")).distinct()
+            stored = self.counts.current(days)
+            merged = I.merge_counts(stored.drop("day"), new.drop("day"), [CELL, "window_start"])
+            self.counts.write(merged.withColumn("day", F.to_date("window_start")), name)
+        finally:
+            new.unpersist()
+
+    def result(self) -> DataFrame:
+        return self.counts.current().drop("day")
 
 
 class RouteJob:

@@ -92,3 +92,53 @@ class AppendTable:
         """Write this batch's rows (replacing a half-written earlier attempt of the same batch)."""
         (df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
          .parquet(os.path.join(self.path, f"batch={batch}")))
+
+
+_MANIFEST_SCHEMA = T.StructType([T.StructField("part", T.StringType()), T.StructField("version", T.StringType())])
+
+
+class PartitionedVersionedTable:
+    """A table split by a partition column whose partitions are replaced one by one.
+
+    A batch writes new versions of only the partitions it changes, under a
+    folder of its own, and lists them in a manifest.  The current table takes,
+    for each partition, the version of the newest committed batch, so the cost
+    of a batch follows the partitions it touches, not the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType, part_col: str,
+                 ledger: Ledger):
+        self.spark, self.schema, self.part_col, self.ledger = spark, schema, part_col, ledger
+        self.path = os.path.join(root, name)
+        self.manifest = AppendTable(spark, root, f"{name}_manifest", _MANIFEST_SCHEMA, ledger)
+
+    def _versions(self) -> list[tuple[str, str]]:
+        """(partition, batch) of the newest committed version of every partition."""
+        order = {b: i for i, b in enumerate(self.ledger.batches())}
+        newest: dict[str, str] = {}
+        for r in self.manifest.current().collect():
+            if r.part not in newest or order[r.version] > order[newest[r.part]]:
+                newest[r.part] = r.version
+        return sorted(newest.items())
+
+    def current(self, parts: DataFrame | None = None) -> DataFrame:
+        """The table, or only the partitions listed in ``parts`` (one column of partition values)."""
+        versions = self._versions()
+        if parts is not None:
+            wanted = {str(r[0]) for r in parts.collect()}
+            versions = [(p, b) for p, b in versions if p in wanted]
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [os.path.join(self.path, f"v={b}", f"{self.part_col}={p}") for p, b in versions]
+        df = self.spark.read.option("basePath", self.path).parquet(*paths)
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    def write(self, df: DataFrame, batch: str) -> None:
+        """Write new versions of the partitions present in ``df``; visible once the batch commits."""
+        df = df.select(*[f.name for f in self.schema.fields]).persist()
+        try:
+            df.write.mode("overwrite").partitionBy(self.part_col).parquet(os.path.join(self.path, f"v={batch}"))
+            self.manifest.write(df.select(F.col(self.part_col).cast("string").alias("part"),
+                                          F.lit(batch).alias("version")).distinct(), batch)
+        finally:
+            df.unpersist()
