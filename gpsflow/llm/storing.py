@@ -1,0 +1,18 @@
+"""Intermediate tables written once to the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from gpsflow.session import fresh_path
+
+
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return the written table.
+
+    Later jobs read the files instead of computing ``df`` again, and a lost
+    executor costs only its unfinished tasks.  ``options`` go to the writer.
+    """
+    path = fresh_path(df.sparkSession, "llm", name)
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
