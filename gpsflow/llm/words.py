@@ -60,10 +60,10 @@ class Words:
         return np.repeat(np.arange(len(self.firsts) - 1), self.counts)
 
 
-def split_words(column: pa.Array) -> Words:
-    """The words of every text in ``column``."""
+def split_words(column: pa.Array, letters: np.ndarray = LOWER, is_word: np.ndarray = IS_WORD) -> Words:
+    """The words of every text in ``column``: runs of bytes in ``is_word``, each byte read as ``letters`` says."""
     raw, offsets = text_bytes(column)
-    inside = IS_WORD[raw]
+    inside = is_word[raw]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
@@ -72,7 +72,7 @@ def split_words(column: pa.Array) -> Words:
     opens[cuts] = inside[cuts]
     closes[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    data = LOWER[raw]
+    data = letters[raw]
     return Words(data, starts, ends, hash_ranges(data[inside], ends - starts), np.searchsorted(starts, offsets))
 
 
