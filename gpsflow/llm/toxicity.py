@@ -19,13 +19,13 @@ TRAINING_ROWS = 50_000
 TREES, DEPTH = 20, 3
 NEAR = 6
 THRESHOLD = 0.5
-#: Insults and abuse in English, German, French and Spanish.
+#: Insults and abuse in English, German, French and Spanish, without words that are harmless in another of them.
 ABUSE = """
     arsehole asshole bastard bitch bullshit clown coward creep crap cretin cunt degenerate dickhead dimwit dipshit
-    disgusting dumb dumbass dummy dunce fool freak fuck fucker fucking garbage halfwit hag idiot idiotic idiots imbecile
+    disgusting dumb dumbass dummy dunce fool freak fuck fucker fucking garbage halfwit idiot idiotic idiots imbecile
     jackass jerk lame liar loser losers lunatic moron moronic morons motherfucker nitwit numbskull parasite pathetic
     pig prick psycho retard scum scumbag shit shithead skank slut stupid subhuman sucker swine thug trash twat twit
-    ugly useless vermin vile wanker whore wimp worthless wretch
+    ugly useless vermin wanker whore wimp worthless wretch
     abschaum arsch arschloch blödmann depp drecksau dreckig dummkopf erbärmlich fotze hurensohn idioten missgeburt
     schlampe schwachkopf schwein trottel verlierer versager wertlos wichser widerlich
     abruti connard connasse crétin débile dégoûtant enculé imbécile minable merde ordure pathétique pute racaille salaud
