@@ -26,25 +26,27 @@ COMMON = """
     al como con de del en las lo más no para pero por que se su sus y
 """.split()
 CHAIN_WORDS = 3
-#: Common words in a row that a chain steps over.
-SKIPS = 20
 THRESHOLD = 0.8
-WORD, GAP = r"[^\x00-/:-`{-\x7F]", r"[\x00-/:-`{-\x7F]"
+BETWEEN_WORDS = r"[\x00-/:-`{-\x7F]+"
 
 
-def signatures(text: Column, chain_words: int = CHAIN_WORDS) -> Column:
-    """The sorted, distinct 32-bit signatures of a text; the start of a text counts as an anchor.
+def with_signatures(rows: DataFrame, text: str, result: str, chain_words: int = CHAIN_WORDS) -> DataFrame:
+    """Add ``result``: the sorted, distinct 32-bit signatures of the column ``text``.
 
-    So every text with a content word has one.  A NULL text is empty and, like
-    one without words, gives an empty array.
+    A chain is a content word right after an anchor and the next content words;
+    the text's first content word starts one too, so every text that has one gets
+    a signature.  A NULL text is empty and, like one of common words alone, gets
+    an empty array.
     """
-    skipped = f"(?:(?:{'|'.join(ANCHORS + COMMON)})(?:{GAP}++|$)){{0,{SKIPS}}}+"
-    chain = f"{GAP}*+{skipped}{WORD}++(?:{GAP}++{skipped}{WORD}++){{0,{chain_words - 1}}}"
-    anchored = f"(?:^|(?<!{WORD})(?:{'|'.join(ANCHORS)})(?={GAP}))(?=({chain}))"
-    chains = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(anchored), F.lit(1))
-    content = lambda c: F.trim(F.regexp_replace(c, f"(?:^|{GAP}++){skipped}{GAP}*+", " "))
-    return F.array_sort(F.array_distinct(F.transform(
-        F.array_distinct(chains), lambda c: F.xxhash64(content(c)).bitwiseAND(F.lit(0xFFFFFFFF)))))
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS)
+    content = lambda word, before: F.when(~word.isin("", *ANCHORS, *COMMON), F.struct(word.alias("word"), before.isin(ANCHORS).alias("starts")))
+    chain = lambda c, i: F.when(c["starts"] | (i == 0), F.xxhash64(
+        c["word"], *(F.get("__content", i + k)["word"] for k in range(1, chain_words))).bitwiseAND(F.lit(0xFFFFFFFF)))
+    # one projection each: what a later one uses for every word must have been computed once
+    return (rows.withColumn("__words", words)
+            .withColumn("__content", F.filter(F.zip_with("__words", F.concat(F.array(F.lit("")), "__words"), content), lambda c: c.isNotNull()))
+            .withColumn(result, F.array_sort(F.array_distinct(F.filter(F.transform("__content", chain), lambda s: s.isNotNull()))))
+            .drop("__words", "__content"))
 
 
 def fingerprint(signatures: Column) -> Column:
@@ -91,8 +93,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, doc_id: str
     Documents of equal fingerprints are one set, so copies cost no pairs.  Empty
     texts are alike; rows with a NULL id take part and never name a component.
     """
-    marks = stored(docs.select(F.col(doc_id).alias("doc_id"), signatures(F.col(text)).alias("signatures")).withColumn(
-        "set_id", F.xxhash64("signatures")), "spots")
+    named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    marks = stored(with_signatures(named, "text", "signatures").drop("text").withColumn("set_id", F.xxhash64("signatures")), "spots")
     sets = marks.groupBy("set_id").agg(F.first("signatures").alias("signatures"), F.min("doc_id").alias("least"))
     sets = stored(sets, "spot_sets")
     roots = stored(components(similar_sets(sets.select("set_id", "signatures"), threshold).select("a", "b")), "spot_roots")
@@ -111,7 +113,7 @@ def compare_versions(texts: DataFrame) -> DataFrame:
     ``near_edited`` and ``near_next`` (NULL if there is no such row).
     """
     others = [c for c in texts.columns if c not in ("text", "edited")]
-    spots = stored(texts.select(*others, signatures(F.col("text")).alias("own"), signatures(F.col("edited")).alias("changed")), "versions")
+    spots = stored(with_signatures(with_signatures(texts, "text", "own"), "edited", "changed").drop("text", "edited"), "versions")
     other = spots.select(F.col("doc_id").alias("other_id"), F.col("own").alias("other"))
     return spots.join(other, F.col("next_id") == F.col("other_id"), "left").select(
         *others, fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"),
