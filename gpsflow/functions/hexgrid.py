@@ -1,15 +1,7 @@
-"""Hexagon grid as Spark column expressions.
-
-``cell_of(lat, lng, res)`` bins points into cells and ``cell_centre(id)``
-gives a cell's centre.  Both are pure, shuffle-free projections built from
-built-in functions: trigonometry, integer arithmetic, literal lookup arrays
-(``element_at``) and ``aggregate`` folds for the per-resolution digit walk.
-The fold keeps the plan small: each level reads its lattice coordinates from
-the fold's accumulator, so a filter that Catalyst pushes below the projection
-does not inline an expression that doubles with every level.
-
-The constant tables come from ``hexgrid_geometry``, which derives them from the
-icosahedron; nothing here runs Python on the executors.
+"""The hexagon grid in Spark: point to cell, and cell to centre.
+
+``with_cell`` bins points with an Arrow-batched function over the NumPy grid in
+``hexgrid_geometry``; ``cell_centre`` is built from column expressions.
 """
 
 from __future__ import annotations
@@ -46,7 +38,6 @@ def _at(array_col: Column, index: Column) -> Column:
 _FACE_LAT = [float(x) for x in geo.FACE_LAT]
 _FACE_LNG = [float(x) for x in geo.FACE_LNG]
 _FACE_AZ = [float(x) for x in geo.FACE_AXIS_AZ]
-_FACE_VEC = [tuple(float(c) for c in v) for v in geo.FACE_VEC]
 
 # Base cell tables.
 _HOME_FACE = [int(x) for x in geo.BASE_HOME_FACE]
@@ -55,10 +46,7 @@ _HOME_B = [int(x) for x in geo.BASE_HOME_B]
 _IS_PENT = [bool(x) for x in geo.BASE_IS_PENT]
 _OVERAGE_POSSIBLE = [bool(p or not c) for p, c in zip(geo.BASE_IS_PENT, geo.BASE_IS_FACE_CENTRE)]
 # [face * 27 + i * 9 + j * 3 + k] -> base cell and ccw rotations into its home frame.
-_SLOT_BASE = [int(x) for x in geo.base_tables()[0][..., 0].reshape(-1)]
-_SLOT_ROT = [int(x) for x in geo.base_tables()[0][..., 1].reshape(-1)]
 # [base * 20 + face] -> a leading k digit on that face is rotated out clockwise.
-_PENT_CW = [bool(x) for x in geo.base_tables()[1].reshape(-1)]
 # [face * 3 + quadrant (ij, ki, jk)] -> neighbour face, rotation, translation (a, b).
 _NB_FACE = [geo.FACE_NEIGHBOURS[f][q][0] for f in range(20) for q in range(3)]
 _NB_ROT = [geo.FACE_NEIGHBOURS[f][q][1] for f in range(20) for q in range(3)]
@@ -92,10 +80,6 @@ _ROT_M2 = [m[2] for m in _ROT_M]
 _ROT_M3 = [m[3] for m in _ROT_M]
 
 
-def _shl(c: Column, n: Column) -> Column:
-    return F.call_function("shiftleft", c, n)
-
-
 def _shr(c: Column, n: Column) -> Column:
     return F.call_function("shiftright", c, n)
 
@@ -121,172 +105,6 @@ def _let(value: Column, fn) -> Column:
 # Point -> cell
 # --------------------------------------------------------------------------
 
-def cell_id_of(lat: Column, lng: Column, res: int = DEFAULT_RES) -> Column:
-    """64-bit id (BIGINT) of the cell holding (lat, lng) in degrees; NULL if either is NULL or NaN."""
-    if not 0 <= res <= geo.MAX_RES:
-        raise ValueError(f"resolution must be 0..15, got {res}")
-    lat_d = F.nanvl(lat.cast("double"), F.lit(None).cast("double"))
-    lng_d = F.nanvl(lng.cast("double"), F.lit(None).cast("double"))
-    coords = F.struct(F.radians(lat_d).alias("la"), F.radians(lng_d).alias("ln"))
-
-    def unit_vector(p):
-        return F.struct(
-            p["la"].alias("la"), p["ln"].alias("ln"),
-            (F.cos(p["la"]) * F.cos(p["ln"])).alias("x"),
-            (F.cos(p["la"]) * F.sin(p["ln"])).alias("y"),
-            F.sin(p["la"]).alias("z"),
-        )
-
-    def closest_face(p):
-        # closest face: largest dot product with the face centres
-        best = F.array_max(F.array(*[
-            F.struct(
-                (p["x"] * F.lit(v[0]) + p["y"] * F.lit(v[1]) + p["z"] * F.lit(v[2])).alias("d"),
-                F.lit(f).alias("f"),
-            )
-            for f, v in enumerate(_FACE_VEC)
-        ]))
-        return F.struct(p["la"].alias("la"), p["ln"].alias("ln"), best.alias("best"))
-
-    def gnomonic(p):
-        la, ln, face = p["la"], p["ln"], p["best"]["f"]
-        cos_d = F.least(F.greatest(p["best"]["d"], F.lit(-1.0)), F.lit(1.0))
-        flat = _at(_arr(_FACE_LAT), face)
-        flng = _at(_arr(_FACE_LNG), face)
-        az = F.atan2(
-            F.cos(la) * F.sin(ln - flng),
-            F.cos(flat) * F.sin(la) - F.sin(flat) * F.cos(la) * F.cos(ln - flng),
-        )
-        theta = _at(_arr(_FACE_AZ), face) - az
-        if res % 2 == 1:
-            theta = theta - F.lit(geo.AP7_ROT_RADS)
-        r = F.tan(F.acos(cos_d)) / F.lit(geo.RES0_U_GNOMONIC) * F.lit(geo.SQRT7 ** res)
-        return F.struct(face.alias("face"), r.alias("r"), theta.alias("theta"))
-
-    def plane(p):
-        return F.struct(
-            p["face"].alias("face"),
-            (p["r"] * F.cos(p["theta"])).alias("px"),
-            (p["r"] * F.sin(p["theta"])).alias("py"),
-        )
-
-    def nearest_lattice_point(p):
-        px, py = p["px"], p["py"]
-        bb = py / F.lit(geo.SQRT3_2)
-        fa = F.floor(px + bb / 2.0)
-        fb = F.floor(bb)
-        cands = []
-        for da, db in ((0, 0), (1, 0), (0, 1), (1, 1)):
-            ca = fa + F.lit(da)
-            cb = fb + F.lit(db)
-            dist = F.pow(ca - cb / 2.0 - px, 2) + F.pow(cb * F.lit(geo.SQRT3_2) - py, 2)
-            cands.append(F.struct(dist.alias("d"), ca.alias("a"), cb.alias("b")))
-        near = F.array_min(F.array(*cands))
-        return F.struct(p["face"].alias("face"), near["a"].alias("a"), near["b"].alias("b"))
-
-    def walk(p):
-        start = F.struct(
-            p["a"].cast("long").alias("a"),
-            p["b"].cast("long").alias("b"),
-            F.array().cast("array<int>").alias("digits"),
-        )
-        walked = start
-        if res > 0:
-            walked = F.aggregate(F.sequence(F.lit(res), F.lit(1), F.lit(-1)), start, _up_step)
-        return F.struct(p["face"].alias("face"), walked.alias("w"))
-
-    v = coords
-    for stage in (unit_vector, closest_face, gnomonic, plane, nearest_lattice_point, walk):
-        v = _let(v, stage)
-    cid = _let(v, lambda p: _finish_cell(p["w"], p["face"], res))
-    return F.when(lat_d.isNotNull() & lng_d.isNotNull(), cid)
-
-
-def _up_step(acc, lvl):
-    def step(s):
-        a, b, p, q = s["a"], s["b"], s["p"], s["q"]
-        odd = (lvl % 2) == 1
-        ca = F.when(odd, 2 * p + q).otherwise(3 * p - q)
-        cb = F.when(odd, 3 * q - p).otherwise(p + 2 * q)
-        digit = _at(_arr(_OFFSET_DIGIT), ((a - ca) + 1) * 3 + ((b - cb) + 1)).cast("int")
-        return F.struct(p.alias("a"), q.alias("b"), F.concat(F.array(digit), s["digits"]).alias("digits"))
-
-    a, b = acc["a"], acc["b"]
-    odd = (lvl % 2) == 1
-    p = F.when(odd, _lround((3 * a - b) / 7.0)).otherwise(_lround((2 * a + b) / 7.0))
-    q = F.when(odd, _lround((a + 2 * b) / 7.0)).otherwise(_lround((3 * b - a) / 7.0))
-    return _let(F.struct(a.alias("a"), b.alias("b"), p.alias("p"), q.alias("q"), acc["digits"].alias("digits")), step)
-
-
-def _finish_cell(walked: Column, face: Column, res: int) -> Column:
-    def lookup(w):
-        a0, b0 = w["a"], w["b"]
-        m = F.least(a0, b0, F.lit(0))
-        slot = face * 27 + (a0 - m) * 9 + (b0 - m) * 3 + (-m)
-        return F.struct(
-            _at(_arr(_SLOT_BASE), slot).alias("base"),
-            _at(_arr(_SLOT_ROT), slot).alias("rot"),
-            _leading_digit(w["digits"]).alias("lead"),
-            w["digits"].alias("digits"),
-        )
-
-    def rotation(s):
-        base, rot, lead = s["base"], s["rot"], s["lead"]
-        pent = _at(_arr(_IS_PENT), base)
-        cw = _at(_arr(_PENT_CW), base * 20 + face)
-        # a leading k digit on a pentagon is rotated out of the deleted sub-sequence
-        pre = F.when(pent & (lead == 1), F.when(cw, F.lit(5)).otherwise(F.lit(1))).otherwise(F.lit(0))
-        return F.struct(base.alias("base"), rot.alias("rot"), pent.alias("pent"), pre.alias("pre"),
-                        _at(_arr(_ROT_N), pre * 7 + lead).alias("lead1"), s["digits"].alias("digits"))
-
-    # each pentagon rotation turns once more when the leading digit lands on k
-    def pent_step(acc, _):
-        def inner(n):
-            extra = F.when(n["nxt"] == 1, F.lit(1)).otherwise(F.lit(0))
-            return F.struct(
-                _at(_arr(_ROT_N), extra * 7 + n["nxt"]).alias("lead"),
-                (n["turns"] + 1 + extra).alias("turns"),
-            )
-        return _let(F.struct(_at(_arr(_ROT_N), 7 + acc["lead"]).alias("nxt"), acc["turns"].alias("turns")), inner)
-
-    def total_turns(s):
-        pent_turns = F.aggregate(
-            F.sequence(F.lit(1), F.greatest(s["rot"], F.lit(1))),
-            F.struct(s["lead1"].alias("lead"), F.lit(0).alias("turns")),
-            pent_step,
-        )["turns"]
-        turns = F.when(
-            s["pent"], s["pre"] + F.when(s["rot"] > 0, pent_turns).otherwise(F.lit(0))
-        ).otherwise(s["rot"]) % 6
-        return F.struct(s["base"].alias("base"), turns.alias("turns"), s["digits"].alias("digits"))
-
-    head = (1 << 59) | (res << 52)
-    for lvl in range(res + 1, geo.MAX_RES + 1):
-        head |= 7 << (3 * (geo.MAX_RES - lvl))
-
-    def pack(s):
-        init = F.lit(head).cast("long").bitwiseOR(F.shiftleft(s["base"].cast("long"), 45))
-        if res == 0:
-            return init
-        return F.aggregate(
-            F.sequence(F.lit(1), F.lit(res)),
-            init,
-            lambda acc, lvl: acc.bitwiseOR(_shl(
-                _at(_arr(_ROT_N), s["turns"] * 7 + F.element_at(s["digits"], lvl.cast("int"))).cast("long"),
-                ((F.lit(geo.MAX_RES) - lvl) * 3).cast("int"),
-            )),
-        )
-
-    v = walked
-    for stage in (lookup, rotation, total_turns):
-        v = _let(v, stage)
-    return _let(v, pack)
-
-
-def cell_of(lat: Column, lng: Column, res: int = DEFAULT_RES) -> Column:
-    """Cell id as 15 lower-case hex digits; NULL if lat or lng is NULL or NaN."""
-    return F.lower(F.hex(cell_id_of(lat, lng, res)))
-
 
 # --------------------------------------------------------------------------
 # Cell -> centre
@@ -457,10 +275,10 @@ def cell_resolution(h: Column) -> Column:
 def cell_id_udf(res: int = DEFAULT_RES):
     """A pandas UDF (lat, lng in degrees) -> cell id BIGINT.
 
-    The grid math runs vectorised over each Arrow batch.  Measured on 340,000
-    points it is about 15 times faster than the pure column expressions below,
-    whose fused generated code is too large for the JVM to compile.  The
-    derived tables travel with the function, so workers do not rebuild them.
+    The grid math runs vectorised over each Arrow batch.  The
+    derived tables travel with the function, so workers do not rebuild them.  It is
+    declared non-deterministic: so the optimizer computes a cell once per point and
+    never a second time for a filter on it.
     """
     if not 0 <= res <= geo.MAX_RES:
         raise ValueError(f"resolution must be 0..15, got {res}")
@@ -478,7 +296,7 @@ def cell_id_udf(res: int = DEFAULT_RES):
         # a masked integer array: going through float NaN would round 64-bit ids
         return pd.Series(pd.arrays.IntegerArray(out, ~ok))
 
-    return cell_id
+    return cell_id.asNondeterministic()
 
 
 def with_cell(df: DataFrame, lat: str = "lat", lng: str = "lng", res: int = DEFAULT_RES,
@@ -486,142 +304,3 @@ def with_cell(df: DataFrame, lat: str = "lat", lng: str = "lng", res: int = DEFA
     """Add the resolution-``res`` cell of (lat, lng) as ``out`` (NULL if either is NULL or NaN)."""
     cid = cell_id_udf(res)(F.col(lat).cast("double"), F.col(lng).cast("double"))
     return df.withColumn(out, F.lower(F.hex(cid)) if as_string else cid)
-
-
-# --------------------------------------------------------------------------
-# Point -> cell as a code-generated DataFrame stage
-# --------------------------------------------------------------------------
-
-_FACE_X = [v[0] for v in _FACE_VEC]
-_FACE_Y = [v[1] for v in _FACE_VEC]
-_FACE_Z = [v[2] for v in _FACE_VEC]
-_FACE_KEY_SCALE = float(1 << 40)
-
-
-def with_cell_expr(df: DataFrame, lat: str = "lat", lng: str = "lng", res: int = DEFAULT_RES,
-              out: str = "h3_index", as_string: bool = True, keep_work: bool = False) -> DataFrame:
-    """Add the cell of (lat, lng) as ``out``: a chain of plain projections.
-
-    Every step is a built-in expression that whole-stage code generation
-    compiles, one projection per resolution level; Catalyst keeps the levels
-    apart because each reads its parent's lattice coordinates twice.  Each step
-    carries only the work columns still needed, so the schema stays under the
-    code generator's field limit.  The last step sits under a generator
-    (``inline``), so a filter on ``out`` stays above it instead of being
-    rewritten into the whole chain.
-    """
-    if not 0 <= res <= geo.MAX_RES:
-        raise ValueError(f"resolution must be 0..15, got {res}")
-    tag = f"__g{res}_"
-    cols = list(df.columns)
-
-    def t(name):
-        return F.col(tag + name)
-
-    state = {"s": df}
-
-    def stage(keep, **new):
-        """Project the input columns, the work columns in ``keep`` and the ``new`` ones."""
-        state["s"] = state["s"].select(*cols, *[t(k) for k in keep], *[c.alias(tag + n) for n, c in new.items()])
-
-    lat_d = F.nanvl(F.col(lat).cast("double"), F.lit(None).cast("double"))
-    lng_d = F.nanvl(F.col(lng).cast("double"), F.lit(None).cast("double"))
-    stage([], la=F.radians(lat_d), ln=F.radians(lng_d))
-    stage(["la", "ln"], x=F.cos(t("la")) * F.cos(t("ln")), y=F.cos(t("la")) * F.sin(t("ln")), z=F.sin(t("la")))
-    # closest face: largest dot product; the face number rides in the low bits
-    keys = [
-        F.floor((t("x") * F.lit(v[0]) + t("y") * F.lit(v[1]) + t("z") * F.lit(v[2]) + F.lit(1.0))
-                * F.lit(_FACE_KEY_SCALE)).cast("long") * 32 + F.lit(f)
-        for f, v in enumerate(_FACE_VEC)
-    ]
-    stage(["la", "ln", "x", "y", "z"], face=(F.greatest(*keys) % 32).cast("int"))
-    face = t("face")
-    cos_d = t("x") * _at(_arr(_FACE_X), face) + t("y") * _at(_arr(_FACE_Y), face) + t("z") * _at(_arr(_FACE_Z), face)
-    flat = _at(_arr(_FACE_LAT), face)
-    flng = _at(_arr(_FACE_LNG), face)
-    az = F.atan2(
-        F.cos(t("la")) * F.sin(t("ln") - flng),
-        F.cos(flat) * F.sin(t("la")) - F.sin(flat) * F.cos(t("la")) * F.cos(t("ln") - flng),
-    )
-    theta = _at(_arr(_FACE_AZ), face) - az
-    if res % 2 == 1:
-        theta = theta - F.lit(geo.AP7_ROT_RADS)
-    r = F.tan(F.acos(F.least(F.greatest(cos_d, F.lit(-1.0)), F.lit(1.0)))) / F.lit(geo.RES0_U_GNOMONIC) \
-        * F.lit(geo.SQRT7 ** res)
-    stage(["face"], r=r, th=theta)
-    stage(["face"], px=t("r") * F.cos(t("th")), py=t("r") * F.sin(t("th")))
-    bb = t("py") / F.lit(geo.SQRT3_2)
-    stage(["face", "px", "py"], fa=F.floor(t("px") + bb / 2.0), fb=F.floor(bb))
-    # nearest of the four lattice points around (px, py)
-    corners = ((0, 0), (1, 0), (0, 1), (1, 1))
-    dists = {}
-    for da, db in corners:
-        ca = t("fa") + F.lit(da)
-        cb = t("fb") + F.lit(db)
-        dists[f"dist{da}{db}"] = F.pow(ca - cb / 2.0 - t("px"), 2) + F.pow(cb * F.lit(geo.SQRT3_2) - t("py"), 2)
-    stage(["face", "fa", "fb"], **dists)
-    dl = [t(f"dist{da}{db}") for da, db in corners]
-    dmin = F.least(*dl)
-    pick_a = F.when(dl[0] == dmin, t("fa")).when(dl[1] == dmin, t("fa") + 1) \
-        .when(dl[2] == dmin, t("fa")).otherwise(t("fa") + 1)
-    pick_b = F.when(dl[0] == dmin, t("fb")).when(dl[1] == dmin, t("fb")) \
-        .when(dl[2] == dmin, t("fb") + 1).otherwise(t("fb") + 1)
-    stage(["face"], **{f"a{res}": pick_a.cast("long"), f"b{res}": pick_b.cast("long")})
-    # walk up: one projection per level gives the parent and this level's digit
-    digits_done: list[str] = []
-    for lvl in range(res, 0, -1):
-        a, b = t(f"a{lvl}"), t(f"b{lvl}")
-        if lvl % 2 == 1:
-            p = _lround((3 * a - b) / 7.0)
-            q = _lround((a + 2 * b) / 7.0)
-        else:
-            p = _lround((2 * a + b) / 7.0)
-            q = _lround((3 * b - a) / 7.0)
-        stage(["face", *digits_done, f"a{lvl}", f"b{lvl}"], **{f"a{lvl - 1}": p, f"b{lvl - 1}": q})
-        pa, pb = t(f"a{lvl - 1}"), t(f"b{lvl - 1}")
-        if lvl % 2 == 1:
-            ca, cb = 2 * pa + pb, 3 * pb - pa
-        else:
-            ca, cb = 3 * pa - pb, pa + 2 * pb
-        digit = _at(_arr(_OFFSET_DIGIT), ((a - ca) + 1) * 3 + ((b - cb) + 1)).cast("int")
-        stage(["face", *digits_done, f"a{lvl - 1}", f"b{lvl - 1}"], **{f"d{lvl}": digit})
-        digits_done.append(f"d{lvl}")
-    dnames = [f"d{lvl}" for lvl in range(1, res + 1)]
-    digits = [t(n) for n in dnames]
-    a0, b0 = t("a0"), t("b0")
-    m = F.least(a0, b0, F.lit(0))
-    slot = face * 27 + (a0 - m) * 9 + (b0 - m) * 3 + (-m)
-    lead = F.coalesce(*[F.when(d != 0, d) for d in digits], F.lit(0)) if digits else F.lit(0)
-    stage(["face", *dnames, "a0"], base=_at(_arr(_SLOT_BASE), slot), rot=_at(_arr(_SLOT_ROT), slot), lead=lead)
-    base, rot = t("base"), t("rot")
-    pent = _at(_arr(_IS_PENT), base)
-    cw = _at(_arr(_PENT_CW), base * 20 + face)
-    pre = F.when(pent & (t("lead") == 1), F.when(cw, F.lit(5)).otherwise(F.lit(1))).otherwise(F.lit(0))
-    live = [*dnames, "a0", "base", "rot"]
-    stage([*live, "lead"], pent=pent, pre=pre)
-    stage([*live, "pent", "pre"], l0=_at(_arr(_ROT_N), t("pre") * 7 + t("lead")), n0=F.lit(0))
-    # a pentagon rotation turns once more whenever the leading digit lands on k
-    for step in range(1, 6):
-        prev_l, prev_n = t(f"l{step - 1}"), t(f"n{step - 1}")
-        stage([*live, "pent", "pre", f"l{step - 1}", f"n{step - 1}"], **{f"x{step}": _at(_arr(_ROT_N), 7 + prev_l)})
-        x = t(f"x{step}")
-        active = rot >= step
-        stage([*live, "pent", "pre"], **{
-            f"l{step}": F.when(active, F.when(x == 1, _at(_arr(_ROT_N), 7 + x)).otherwise(x)).otherwise(prev_l),
-            f"n{step}": F.when(active, prev_n + 1 + F.when(x == 1, 1).otherwise(0)).otherwise(prev_n),
-        })
-    turns = F.when(t("pent"), t("pre") + t("n5")).otherwise(rot) % 6
-    stage([*dnames, "a0", "base"], turns=turns.cast("int"))
-    head = (1 << 59) | (res << 52)
-    for lvl in range(res + 1, geo.MAX_RES + 1):
-        head |= 7 << (3 * (geo.MAX_RES - lvl))
-    packed = F.lit(head).cast("long").bitwiseOR(F.shiftleft(base.cast("long"), 45))
-    for lvl, d in zip(range(1, res + 1), digits):
-        packed = packed.bitwiseOR(
-            F.shiftleft(_at(_arr(_ROT_N), t("turns") * 7 + d).cast("long"), 3 * (geo.MAX_RES - lvl)))
-    cid = F.when(a0.isNotNull() & base.isNotNull(), packed)
-    value = F.lower(F.hex(cid)) if as_string else cid
-    s = state["s"]
-    if keep_work:
-        return s
-    return s.select(*cols, F.inline(F.array(F.struct(value.alias(out)))))

@@ -16,16 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gpsflow.operators.ranking import broadcast_if_small
 from gpsflow.operators.trips import CELL
 
 KEEP = ["forecast_id", "run_id", CELL, "predicted_demand"]
 
 
 def with_plan(forecasts: DataFrame, plans: DataFrame) -> DataFrame:
-    """Attach each run's plan settings; the plan table is broadcast only after its size is checked."""
+    """Attach each run's plan settings; adaptive execution chooses the join by measured size."""
     p = plans.select("plan_id", "total_drivers", "min_drivers_per_cell", "demand_threshold")
-    return forecasts.join(broadcast_if_small(p), "plan_id")
+    return forecasts.join(p, "plan_id")
 
 
 def eligible_rows(forecasts: DataFrame, plans: DataFrame) -> DataFrame:
@@ -38,8 +37,8 @@ def eligible_rows(forecasts: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def proportional(rows: DataFrame) -> DataFrame:
-    """driver_allocation = round_half_even(demand / S * T)."""
-    share = F.col("predicted_demand") / F.col("_S") * F.col("total_drivers")
+    """driver_allocation = round_half_even(demand / S * T); 0 in a run whose eligible demand adds up to 0."""
+    share = F.coalesce(F.try_divide("predicted_demand", "_S"), F.lit(0.0)) * F.col("total_drivers")
     return rows.withColumn("driver_allocation", F.bround(share, 0).cast("long"))
 
 

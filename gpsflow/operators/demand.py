@@ -8,7 +8,7 @@ variants use ``percentile_approx`` for very many distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gpsflow.operators.trips import CELL, TRIP
@@ -75,26 +75,38 @@ def hot_cells(cell_counts: DataFrame, q: float = HOT_QUANTILE) -> DataFrame:
     return at_least_quantile(cell_counts, "count", q)
 
 
-APPROX_ACCURACY = 10000  # percentile_approx relative error 1 / accuracy, well inside 1% of rank
+SKETCH_ROWS = 800  # of a quantile sketch: rank errors stay below half a percent, and smaller groups are exact
+SKETCH_BITS = 14  # log2 of a distinct-count sketch's registers: standard error 0.8%, small groups exact
+
+
+def _with_sketch(df: DataFrame, col: str, keys=None) -> DataFrame:
+    """Add a mergeable sketch of ``col`` over all rows, or over those of the same ``keys``, and their number."""
+    sketch = (F.kll_sketch_agg_double(F.col(col).cast("double"), F.lit(SKETCH_ROWS)).alias("_sketch"), F.count(col).alias("_n"))
+    return df.join(df.groupBy(*keys).agg(*sketch), keys) if keys else df.crossJoin(F.broadcast(df.agg(*sketch)))
+
+
+def _rows_up_to(value) -> Column:
+    """About how many of the sketched values are at most ``value``."""
+    return F.kll_sketch_get_rank_double("_sketch", value.cast("double")) * F.col("_n")
 
 
 def approx_at_least_quantile(df: DataFrame, col: str, q: float, keys=None) -> DataFrame:
-    agg = F.percentile_approx(F.col(col).cast("double"), q, APPROX_ACCURACY).alias("_thr")
-    if keys:
-        return df.join(df.groupBy(*keys).agg(agg), keys).where(F.col(col) >= F.col("_thr")).drop("_thr")
-    return df.crossJoin(F.broadcast(df.agg(agg))).where(F.col(col) >= F.col("_thr")).drop("_thr")
+    """Rows whose value is about at least the interpolated q-quantile: its last place is not before the quantile's."""
+    last = _rows_up_to(F.col(col)) - 1
+    return _with_sketch(df, col, keys).where(last >= F.lit(q) * (F.col("_n") - 1) - 1e-6).drop("_sketch", "_n")
 
 
 def approx_at_most_quantile(df: DataFrame, col: str, q: float) -> DataFrame:
-    agg = F.percentile_approx(F.col(col).cast("double"), q, APPROX_ACCURACY).alias("_thr")
-    return df.crossJoin(F.broadcast(df.agg(agg))).where(F.col(col) <= F.col("_thr")).drop("_thr")
+    """Rows whose value, a whole number, is about at most the interpolated q-quantile."""
+    first = _rows_up_to(F.col(col) - 0.5)
+    return _with_sketch(df, col).where(first <= F.lit(q) * (F.col("_n") - 1) + 1e-6).drop("_sketch", "_n")
 
 
-def approx_cell_trip_counts(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact points and approximately distinct trips per cell (HyperLogLog++, never above points)."""
+def approx_cell_trip_counts(cells: DataFrame) -> DataFrame:
+    """Exact points and approximately distinct trips per cell (never above points)."""
     return (cells.where(F.col(CELL).isNotNull()).groupBy(CELL)
-            .agg(F.count(F.lit(1)).alias("points"), F.approx_count_distinct(TRIP, rsd).alias("_trips"))
-            .select(CELL, "points", F.least(F.col("_trips"), F.col("points")).alias("trips")))
+            .agg(F.count(F.lit(1)).alias("points"), F.hll_sketch_estimate(F.hll_sketch_agg(TRIP, SKETCH_BITS)).alias("_trips"))
+            .select(CELL, "points", F.least(F.coalesce("_trips", F.lit(0)), F.col("points")).cast("long").alias("trips")))
 
 
 def cell_demand_by_hour(cells: DataFrame) -> DataFrame:

@@ -7,8 +7,6 @@ where MLlib's scaler uses the sample deviation.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,7 +59,3 @@ def train_test_split(cells: DataFrame, test_share: float = TEST_SHARE, seed: int
     n = cells.agg(F.count(F.lit(1)).alias("_n"))
     return (ranked.crossJoin(F.broadcast(n))
             .select(CELL, (F.col("_rank") <= F.ceil(F.col("_n") * F.lit(test_share))).alias("is_test")))
-
-
-def test_set_size(n: int, test_share: float = TEST_SHARE) -> int:
-    return int(math.ceil(n * test_share))

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import os
-import uuid
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gpsflow.operators.trips import CELL
+from gpsflow.session import path_exists, read_text, write_text
 from gpsflow.sources.tracks import MEASURES
 
 LAYERS = (5, 64, 32, 1)
@@ -32,7 +32,6 @@ EPOCHS = 100
 BETAS = (0.9, 0.999)
 EPS = 1e-8
 LOG_EVERY = 10
-TRAIN_PARTITIONS = 4
 
 
 def init_weights(seed: int = 42, layers=LAYERS) -> list[np.ndarray]:
@@ -140,51 +139,31 @@ class DemandModel:
 
         return cells.withColumn(out, score(*[F.col(c) for c in MEASURES]))
 
-    def save(self, path: str) -> None:
-        os.makedirs(path, exist_ok=True)
-        with open(os.path.join(path, "model.json"), "w") as fh:
-            json.dump({"layers": list(LAYERS), "weights": self.weights.tolist(), "history": self.history}, fh)
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_text(spark, path, json.dumps({"layers": list(LAYERS), "weights": self.weights.tolist(), "history": self.history}))
 
     @classmethod
-    def load(cls, path: str) -> "DemandModel":
-        with open(os.path.join(path, "model.json")) as fh:
-            data = json.load(fh)
+    def load(cls, spark: SparkSession, path: str) -> "DemandModel":
+        data = json.loads(read_text(spark, path))
         return cls(np.array(data["weights"]), [tuple(h) for h in data["history"]])
 
 
-def _state_file(state_dir: str) -> str:
-    return os.path.join(state_dir, "training_state.json")
-
-
-def _save_state(state_dir: str, state: dict) -> None:
-    os.makedirs(state_dir, exist_ok=True)
-    tmp = os.path.join(state_dir, f".state-{uuid.uuid4().hex}.json")
-    with open(tmp, "w") as fh:
-        json.dump(state, fh)
-    os.replace(tmp, _state_file(state_dir))
-
-
-def _load_state(state_dir: str):
-    try:
-        with open(_state_file(state_dir)) as fh:
-            return json.load(fh)
-    except FileNotFoundError:
-        return None
-
-
 def fit(spark: SparkSession, train: DataFrame, seed: int = 42, epochs: int = EPOCHS,
         lr: float = LEARNING_RATE, state_dir: str | None = None) -> DemandModel:
     """Fit on ``train`` (h3_index, five features, demand); full batch, Adam, MSE.
 
-    With ``state_dir``, the state is saved after each epoch and a later call
-    resumes from the last finished epoch.
+    With ``state_dir``, the state is saved after each epoch, and a later call with
+    equal cells, seed and rate resumes from the last finished epoch.
     """
     data = (train.select(CELL, *[F.col(c).cast("double") for c in MEASURES], F.col("demand").cast("double"))
-            .repartition(TRAIN_PARTITIONS, CELL).sortWithinPartitions(CELL).persist())
+            .repartition(CELL).sortWithinPartitions(CELL).persist())
     try:
         if data.limit(1).count() == 0:
             raise ValueError("no training cells: every cell lacks a feature mean")
-        state = _load_state(state_dir) if state_dir else None
+        if state_dir:
+            same = data.agg(F.sum(F.xxhash64(*data.columns).cast("decimal(38,0)"))).first()[0]
+            state_file = os.path.join(state_dir, f"{same}-{seed}-{lr}.json")
+        state = json.loads(read_text(spark, state_file)) if state_dir and path_exists(spark, state_file) else None
         if state is None:
             w = flatten(init_weights(seed))
             m = np.zeros_like(w); v = np.zeros_like(w)
@@ -206,8 +185,8 @@ def fit(spark: SparkSession, train: DataFrame, seed: int = 42, epochs: int = EPO
             v_hat = v / (1 - b2 ** epoch)
             w = w - lr * m_hat / (np.sqrt(v_hat) + EPS)
             if state_dir:
-                _save_state(state_dir, {"epoch": epoch, "w": w.tolist(), "m": m.tolist(), "v": v.tolist(),
-                                        "history": history})
+                write_text(spark, state_file, json.dumps(
+                    {"epoch": epoch, "w": w.tolist(), "m": m.tolist(), "v": v.tolist(), "history": history}))
         return DemandModel(w, history)
     finally:
         data.unpersist()
@@ -216,7 +195,3 @@ def fit(spark: SparkSession, train: DataFrame, seed: int = 42, epochs: int = EPO
 def loss_history(spark: SparkSession, model: DemandModel) -> DataFrame:
     return spark.createDataFrame(
         [(int(e), float(l)) for e, l in model.history], "epoch BIGINT, loss DOUBLE")
-
-
-def mse(scored: DataFrame, pred: str = "predicted_demand", label: str = "demand") -> DataFrame:
-    return scored.agg(F.avg(F.pow(F.col(pred) - F.col(label), 2)).alias("mse"), F.count(F.lit(1)).alias("n"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,15 +35,12 @@ def point_quality_report(raw: DataFrame, columns=PROFILED) -> DataFrame:
             F.min(real).alias(f"{c}__lo"),
             F.max(real).alias(f"{c}__hi"),
         ]
-    wide = raw.agg(*aggs)
-    parts = [
-        wide.select(F.lit(c).alias("column"), F.col("rows").cast("long").alias("rows"),
-                    F.coalesce(F.col(f"{c}__nulls"), F.lit(0)).cast("long").alias("nulls"),
-                    F.coalesce(F.col(f"{c}__nans"), F.lit(0)).cast("long").alias("nans"),
-                    F.col(f"{c}__lo").cast("double").alias("lo"), F.col(f"{c}__hi").cast("double").alias("hi"))
-        for c in columns
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    profile = F.array(*[F.struct(
+        F.lit(c).alias("column"), F.col("rows").cast("long").alias("rows"),
+        F.coalesce(F.col(f"{c}__nulls"), F.lit(0)).cast("long").alias("nulls"),
+        F.coalesce(F.col(f"{c}__nans"), F.lit(0)).cast("long").alias("nans"),
+        F.col(f"{c}__lo").cast("double").alias("lo"), F.col(f"{c}__hi").cast("double").alias("hi")) for c in columns])
+    return raw.agg(*aggs).select(F.inline(profile))
 
 
 def late_arrivals(points: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:

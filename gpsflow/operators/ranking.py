@@ -12,39 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gpsflow.session import shared_folder
+
 
 def global_rank(df: DataFrame, order_cols, rank_col: str = "rank") -> DataFrame:
-    """Add ``rank_col``: 1..n in the order of ``order_cols`` (which must be a total order)."""
-    part = "__part"
-    local = "__local"
-    sorted_df = df.repartitionByRange(*order_cols).withColumn(part, F.spark_partition_id())
-    within = Window.partitionBy(part).orderBy(*order_cols)
-    numbered = sorted_df.withColumn(local, F.row_number().over(within))
-    sizes = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select(part, "__offset")
-    return (numbered.join(F.broadcast(offsets), part)
-            .withColumn(rank_col, (F.col("__offset") + F.col(local)).cast("long"))
-            .drop(part, local, "__offset"))
+    """Add ``rank_col``: 1..n in the order of ``order_cols`` (which must be a total order).
+
+    The sorted rows are checkpointed: sorting them again could draw other
+    partition bounds, and the offsets would not fit.
+    """
+    shared_folder(df.sparkSession)
+    ordered = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+               .withColumn("__part", F.spark_partition_id()).withColumn("__row", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
+    before = F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("__part", (F.coalesce(before, F.lit(0)) - F.col("__first")).alias("__offset"))
+    return (ordered.join(F.broadcast(offsets), "__part")
+            .withColumn(rank_col, (F.col("__offset") + F.col("__row") + 1).cast("long"))
+            .drop("__part", "__row", "__offset"))
 
 
 def top_n(df: DataFrame, order_cols, n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order_cols`` order with their rank (a bounded top-k)."""
     head = df.orderBy(*order_cols).limit(n)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))
-
-
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only when the table is proven small (at most ``max_rows`` rows).
-
-    The check reads at most ``max_rows + 1`` rows; larger tables are left to
-    the planner (sort-merge join, or a broadcast chosen by adaptive execution
-    from measured sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gpsflow.operators.demand import RARE_QUANTILE, at_most_quantile
-from gpsflow.operators.routes import OD, trip_routes
-from gpsflow.operators.trips import TRIP, trip_sequence
+from gpsflow.operators.routes import OD
+from gpsflow.operators.trips import TRIP, trip_endpoints, trip_point_counts, trip_sequence
 
 SPEED_LIMIT = 120.0
 ALTITUDE_LIMIT = 2000.0
@@ -57,28 +57,30 @@ def rare_routes(od: DataFrame, q: float = RARE_QUANTILE) -> DataFrame:
     return at_most_quantile(od, "count", q)
 
 
-def rare_route_points(enriched: DataFrame, rare: DataFrame) -> DataFrame:
-    """Every point whose trip lies on a rare route.
+def with_rare_routes(cells: DataFrame, q: float = RARE_QUANTILE) -> DataFrame:
+    """``cells`` with start_h3_index, end_h3_index and rare_route, by one join on the trip.
 
-    The rare set is matched to trips first (one row per trip), so the join with
-    points is keyed by trip and only carries trips that qualify.
+    Trips are aggregated to one row each, and rarity is settled among these rows.
     """
-    trips = enriched.select(TRIP, *OD).where(F.col(TRIP).isNotNull()).dropDuplicates([TRIP])
-    rare_trips = trips.join(rare.select(*OD), OD, "left_semi").select(TRIP)
-    return enriched.join(rare_trips, TRIP, "left_semi")
-
-
-def safety_report(enriched: DataFrame, threshold_speed: float = SPEED_LIMIT,
-                  threshold_alt: float = ALTITUDE_LIMIT, azm_change_threshold: float = TURN_LIMIT,
-                  rare_route_quantile: float = RARE_QUANTILE, od: DataFrame | None = None) -> DataFrame:
-    """One row per distinct (point, reason); ``point_id`` is not part of the output."""
-    cols = [c for c in enriched.columns if c != "point_id"]
-    physical = physical_anomalies(enriched, threshold_speed, threshold_alt).select(*cols, "reason")
-    turning = sudden_turns(enriched, azm_change_threshold).select(*cols, "reason", "azm_prev", "azm_diff")
-    if od is None:
-        od = trip_routes(enriched).groupBy(*OD).agg(F.sum("points").cast("long").alias("count"))
-    rare = rare_route_points(enriched, rare_routes(od, rare_route_quantile)) \
-        .withColumn("reason", F.lit(REASON_RARE)).select(*cols, "reason")
+    trips = trip_endpoints(cells).join(trip_point_counts(cells), TRIP)
+    od = trips.groupBy(*OD).agg(F.sum("points").alias("count"))
+    rare = rare_routes(od, q).select(*OD, F.lit(True).alias("rare_route"))
+    marked = trips.join(rare, OD, "left").select(TRIP, *OD, F.coalesce("rare_route", F.lit(False)).alias("rare_route"))
+    return cells.join(marked, TRIP, "left").select(*cells.columns, *OD, F.coalesce("rare_route", F.lit(False)).alias("rare_route"))
+
+
+def rare_route_points(marked: DataFrame) -> DataFrame:
+    """Every point whose trip lies on a rare route."""
+    return marked.where("rare_route").drop("rare_route")
+
+
+def safety_report(marked: DataFrame, threshold_speed: float = SPEED_LIMIT,
+                  threshold_alt: float = ALTITUDE_LIMIT, azm_change_threshold: float = TURN_LIMIT) -> DataFrame:
+    """One row per distinct (point, reason) of a stored :func:`with_rare_routes` table, without ``point_id``."""
+    cols = [c for c in marked.columns if c not in ("point_id", "rare_route")]
+    physical = physical_anomalies(marked, threshold_speed, threshold_alt).select(*cols, "reason")
+    turning = sudden_turns(marked, azm_change_threshold).select(*cols, "reason", "azm_prev", "azm_diff")
+    rare = rare_route_points(marked).withColumn("reason", F.lit(REASON_RARE)).select(*cols, "reason")
     stacked = physical.unionByName(turning, allowMissingColumns=True).unionByName(rare, allowMissingColumns=True)
     return stacked.select(*cols, "reason", "azm_prev", "azm_diff").distinct()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gpsflow.operators import allocation as A
-from gpsflow.session import output_path
+from gpsflow.session import job_path
 from gpsflow.sources.tracks import read_forecasts, read_plans
 
 
@@ -34,10 +34,12 @@ def write_allocations(spark: SparkSession, alloc: DataFrame, path: str) -> None:
 
 def allocate_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Allocate every run and write the allocations as a table keyed by run."""
-    alloc = A.allocate_drivers(*_inputs(spark, folder))
-    path = output_path(spark, "allocations")
+    forecasts, plans = _inputs(spark, folder)
+    alloc = A.allocate_drivers(forecasts, plans)
+    path = job_path(spark, "allocations", folder)
     write_allocations(spark, alloc, path)
-    return alloc
+    written = spark.read.schema(alloc.schema).parquet(path)
+    return written.join(forecasts.select("run_id").distinct(), "run_id", "left_semi").select(*alloc.columns)
 
 
 def top_allocations(spark: SparkSession, folder: str) -> DataFrame:

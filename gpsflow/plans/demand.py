@@ -13,7 +13,7 @@ from gpsflow.operators import layers as L
 from gpsflow.operators import routes as R
 from gpsflow.operators import trips as TR
 from gpsflow.operators.allocation import allocate_observed as _allocate_observed
-from gpsflow.session import fresh_path
+from gpsflow.session import job_path
 from gpsflow.sources.tracks import read_forecasts, read_points, write_json_layer
 
 
@@ -44,7 +44,7 @@ def heat_layer_table(spark: SparkSession, folder: str) -> DataFrame:
 def heat_layer(spark: SparkSession, folder: str) -> DataFrame:
     """The heat layer; the layer and its centre are exported as JSON."""
     layer = heat_layer_table(spark, folder)
-    path = fresh_path(spark, "heat_layer")
+    path = job_path(spark, "heat_layer", folder)
     write_json_layer(layer, path + "/layer")
     write_json_layer(L.layer_center(spark.read.json(path + "/layer")), path + "/center")
     return spark.read.schema(layer.schema).json(path + "/layer")
@@ -65,7 +65,7 @@ def od_flow_layer_table(spark: SparkSession, folder: str, top_n: int = 50) -> Da
 def od_flow_layer(spark: SparkSession, folder: str) -> DataFrame:
     """The route layer; the layer and its centre are exported as JSON."""
     layer = od_flow_layer_table(spark, folder)
-    path = fresh_path(spark, "od_flow_layer")
+    path = job_path(spark, "od_flow_layer", folder)
     write_json_layer(layer, path + "/layer")
     written = spark.read.schema(layer.schema).json(path + "/layer")
     write_json_layer(L.route_layer_center(written), path + "/center")

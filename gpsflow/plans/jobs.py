@@ -26,7 +26,7 @@ from gpsflow.operators.quality import late_arrivals as _late_arrivals
 from gpsflow.operators.quality import point_quality_report as _point_quality_report
 from gpsflow.operators.quality import preview_points as _preview_points
 from gpsflow.operators.quality import trip_summary as _trip_summary
-from gpsflow.session import fresh_path, output_path
+from gpsflow.session import job_path
 from gpsflow.sources.tracks import (
     MEASURES, POINT_COLUMNS, read_csv_table, read_points, read_points_raw, write_csv_table, write_json_layer,
     write_table,
@@ -43,7 +43,7 @@ SCORED_SCHEMA = T.StructType(CELL_TABLE_SCHEMA.fields + [T.StructField("predicte
 def export_cell_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the per-cell feature table as a CSV folder (header, no row numbers) and read it back."""
     table = D.cell_features(TR.with_cells(read_points(spark, folder))).select(*[f.name for f in CELL_TABLE_SCHEMA])
-    path = output_path(spark, "cell_table_csv")
+    path = job_path(spark, "cell_table_csv", folder)
     write_csv_table(table, path)
     return read_csv_table(spark, path, CELL_TABLE_SCHEMA)
 
@@ -78,7 +78,7 @@ def allocate_cells(spark: SparkSession, scored: DataFrame, total_drivers=100, mi
 
 def demand_forecast_job(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """The main batch run; returns the scored cell table and writes every product."""
-    out = fresh_path(spark, "demand_forecast_job")
+    out = job_path(spark, "demand_forecast_job", folder)
     enriched_path = f"{out}/enriched_tracks"
     write_table(TR.enrich_tracks(read_points(spark, folder)), enriched_path)
     enriched = spark.read.parquet(enriched_path)
@@ -92,7 +92,7 @@ def demand_forecast_job(spark: SparkSession, folder: str, seed: int = 42) -> Dat
     complete = FE.complete_cells(features)
     split = complete.join(FE.train_test_split(complete, seed=seed), "h3_index")
     model = M.fit(spark, split.where(~F.col("is_test")), seed=seed, state_dir=f"{out}/training_state")
-    model.save(f"{out}/model")
+    model.save(spark, f"{out}/model.json")
     M.loss_history(spark, model).write.mode("overwrite").parquet(f"{out}/training_loss")
 
     scored = model.transform(features).select(*[f.name for f in SCORED_SCHEMA])
@@ -107,7 +107,7 @@ def demand_forecast_job(spark: SparkSession, folder: str, seed: int = 42) -> Dat
 
 def exploration_job(spark: SparkSession, folder: str) -> DataFrame:
     """The exploratory run; returns the density table and writes the other results."""
-    out = fresh_path(spark, "exploration_job")
+    out = job_path(spark, "exploration_job", folder)
     points = read_points(spark, folder)
     cells_path = f"{out}/indexed_points"
     write_table(TR.with_cells(points), cells_path)

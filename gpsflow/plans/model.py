@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,10 @@ from gpsflow.operators import demand as D
 from gpsflow.operators import features as FE
 from gpsflow.operators import model as M
 from gpsflow.operators import trips as TR
-from gpsflow.session import fresh_path, output_path
+from gpsflow.session import job_path
 from gpsflow.sources.tracks import MEASURES, read_points, read_points_raw
 
 SEED = 42
-_fitted: dict = {}
 
 
 def _features(spark, folder):
@@ -44,15 +45,12 @@ def split_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fitted_model(spark: SparkSession, folder: str, seed: int = SEED) -> M.DemandModel:
-    """Fit on the training cells once per input and seed; training state is saved each epoch."""
-    key = (folder, seed)
-    if key not in _fitted:
-        train = split_cells(spark, folder).where(~F.col("is_test"))
-        state = fresh_path(spark, "model_training")
-        model = M.fit(spark, train, seed=seed, state_dir=state)
-        model.save(output_path(spark, "demand_model"))
-        _fitted[key] = model
-    return _fitted[key]
+    """Fit on the training cells, or take up the last fit on equal cells where it ended."""
+    train = split_cells(spark, folder).where(~F.col("is_test"))
+    place = job_path(spark, "demand_model", folder)
+    model = M.fit(spark, train, seed=seed, state_dir=os.path.join(place, "training"))
+    model.save(spark, os.path.join(place, "model.json"))
+    return model
 
 
 def train_demand_model(spark: SparkSession, folder: str) -> DataFrame:

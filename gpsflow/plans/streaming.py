@@ -2,7 +2,8 @@
 
 The streaming queries read the point table's folder as a file stream and run
 until every file present is processed (``availableNow``), then return the
-table the job maintains.  The incremental queries load the points received
+table the job maintains.  A job's state has a fixed place for each folder, so a
+rerun takes up where the last one ended.  The incremental queries load the points received
 before a cutoff and then merge the points received since, as a scheduled
 refresh would.
 """
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from gpsflow.operators import incremental as I
 from gpsflow.operators.trips import with_cells
-from gpsflow.session import fresh_path
-from gpsflow.sources.tracks import read_points
+from gpsflow.session import job_path
+from gpsflow.sources.tracks import read_points, table_path
 from gpsflow.streaming import points as SP
 from gpsflow.streaming.tables import Ledger, VersionedTable
 
@@ -26,7 +27,7 @@ REFRESH_CUTOFF = dt.datetime(2026, 3, 16)  # points received before it form the
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return SP.point_stream(spark, folder, pattern="track_points.parquet")
+    return SP.point_stream(spark, table_path(folder, "track_points"))
 
 
 def _drain(job, spark: SparkSession, folder: str) -> DataFrame:
@@ -35,23 +36,23 @@ def _drain(job, spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_cell_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return _drain(SP.CellDemandJob(spark, fresh_path(spark, "stream_cell_demand")), spark, folder)
+    return _drain(SP.CellDemandJob(spark, job_path(spark, "stream_cell_demand", folder)), spark, folder)
 
 
 def streaming_window_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return _drain(SP.WindowDemandJob(spark, fresh_path(spark, "stream_window_demand")), spark, folder)
+    return _drain(SP.WindowDemandJob(spark, job_path(spark, "stream_window_demand", folder)), spark, folder)
 
 
 def streaming_od_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return _drain(SP.RouteJob(spark, fresh_path(spark, "stream_od_matrix")), spark, folder)
+    return _drain(SP.RouteJob(spark, job_path(spark, "stream_od_matrix", folder)), spark, folder)
 
 
 def streaming_sudden_turns(spark: SparkSession, folder: str) -> DataFrame:
-    return _drain(SP.SuddenTurnJob(spark, fresh_path(spark, "stream_sudden_turns")), spark, folder)
+    return _drain(SP.SuddenTurnJob(spark, job_path(spark, "stream_sudden_turns", folder)), spark, folder)
 
 
 def streaming_physical_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    root = fresh_path(spark, "stream_physical_alerts")
+    root = job_path(spark, "stream_physical_alerts", folder)
     out = os.path.join(root, "alerts")
     SP.start_physical_alerts(_stream(spark, folder), out, os.path.join(root, "_checkpoint"),
                              available_now=True).awaitTermination()
@@ -88,8 +89,8 @@ def refresh_route_table(spark: SparkSession, root: str, batches, order_by: str =
 
 
 def incremental_cell_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_cell_table(spark, fresh_path(spark, "cell_table"), _refresh_batches(spark, folder, REFRESH_CUTOFF))
+    return merge_cell_table(spark, job_path(spark, "cell_table", folder), _refresh_batches(spark, folder, REFRESH_CUTOFF))
 
 
 def incremental_route_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh_route_table(spark, fresh_path(spark, "route_table"), _refresh_batches(spark, folder, REFRESH_CUTOFF))
+    return refresh_route_table(spark, job_path(spark, "route_table", folder), _refresh_batches(spark, folder, REFRESH_CUTOFF))

@@ -6,6 +6,8 @@ returns a DataFrame; all of them read ``track_points`` whole.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from gpsflow.operators import safety as S
 from gpsflow.operators import trips as TR
 from gpsflow.operators.demand import quantile_thresholds as _quantile_thresholds
 from gpsflow.operators.demand import cell_demand as _cell_demand
-from gpsflow.session import fresh_path
+from gpsflow.session import fresh_path, job_path
 from gpsflow.sources.tracks import POINT_COLUMNS, read_points, write_table
 
 
@@ -34,7 +36,7 @@ def enriched_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich every point with its cell and its trip's endpoints and write the table for later jobs."""
-    path = fresh_path(spark, "enriched_tracks")
+    path = job_path(spark, "enriched_tracks", folder)
     write_table(enriched_points(spark, folder).select(*POINT_COLUMNS, "h3_index", "start_h3_index", "end_h3_index"),
                 path)
     return spark.read.parquet(path)
@@ -113,25 +115,25 @@ def rare_routes(spark: SparkSession, folder: str) -> DataFrame:
     return S.rare_routes(R.od_matrix(_cells(spark, folder)))
 
 
-def rare_route_points(spark: SparkSession, folder: str) -> DataFrame:
-    enriched = enriched_points(spark, folder)
-    rare = S.rare_routes(R.od_matrix(enriched))
-    return S.rare_route_points(enriched, rare).select(
-        "point_id", "randomized_id", "h3_index", "start_h3_index", "end_h3_index")
+def _marked_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Points with cell, route and whether the route is rare, written once for all rules."""
+    cells, marked = (os.path.join(fresh_path(spark, "safety"), name) for name in ("cells", "marked"))
+    write_table(_cells(spark, folder), cells)
+    write_table(S.with_rare_routes(spark.read.parquet(cells)), marked)
+    return spark.read.parquet(marked)
 
 
-def safety_report_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The safety report, unwritten."""
-    enriched = enriched_points(spark, folder)
-    return S.safety_report(enriched, od=R.od_matrix(enriched))
+def rare_route_points(spark: SparkSession, folder: str) -> DataFrame:
+    return S.rare_route_points(_marked_points(spark, folder)).select(
+        "point_id", "randomized_id", "h3_index", "start_h3_index", "end_h3_index")
 
 
 def safety_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the safety check and write the report as a table."""
-    path = fresh_path(spark, "safety_report")
-    write_table(safety_report_table(spark, folder), path)
+    path = job_path(spark, "safety_report", folder)
+    write_table(S.safety_report(_marked_points(spark, folder)), path)
     return spark.read.parquet(path)
 
 
 def flagged_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return S.flagged_trips(safety_report_table(spark, folder))
+    return S.flagged_trips(S.safety_report(_marked_points(spark, folder)))

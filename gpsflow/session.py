@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -34,6 +35,35 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_folder(spark), "gpsflow", *parts)
 
 
+def job_path(spark: SparkSession, job: str, folder: str) -> str:
+    """A job's own place for the tables of ``folder``: the same on every run, so that a rerun finds what it stored."""
+    key = hashlib.blake2b(folder.rstrip("/").encode(), digest_size=6).hexdigest()
+    return output_path(spark, job, f"{os.path.basename(folder.rstrip('/'))}-{key}")
+
+
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether there is a file or folder ``path`` (with ``folder``, whether it is a folder) on any storage Spark reaches."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and (not folder or files.getFileStatus(place).isDirectory())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace the small file ``path`` in one step: a reader finds the old text or the new one."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target, fresh = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fresh.getFileSystem(conf).create(fresh)
+    out.write(bytearray(text.encode()))
+    out.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fresh.getFileSystem(conf).getUri(), conf).rename(fresh, target, options)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder (one per call)."""
     return os.path.join(shared_folder(spark), "gpsflow", *parts, uuid.uuid4().hex)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gpsflow.session import path_exists
+
 POINT_SCHEMA = T.StructType([
     T.StructField("point_id", T.LongType(), False),
     T.StructField("randomized_id", T.LongType(), True),
@@ -97,6 +99,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "track_lines"))
 
 
+def stream_table(reader, path: str) -> DataFrame:
+    """A table as a file stream, whether it is a folder of part files or a single file."""
+    if path_exists(SparkSession.active(), path, folder=True):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
     w = df.write.mode(mode)
     if partition_by:

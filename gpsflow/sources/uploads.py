@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gpsflow.operators.ranking import broadcast_if_small
+from gpsflow.session import path_exists
 
 # Tokens that mean a missing value (case matters).
 MISSING_TOKENS = ["", "NA", "NaN", "nan", "null", "N/A"]
@@ -52,9 +52,13 @@ def _strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
+def _trim(c: Column) -> Column:
+    return F.trim(c, F.lit(" \t\r\n\f\v\u00a0"))
+
+
 def _clean_field(c: Column) -> Column:
     """Trim, drop enclosing double quotes, and read the missing-value tokens as NULL."""
-    v = F.regexp_replace(F.trim(c), '^"(.*)"$', "$1")
+    v = F.regexp_replace(_trim(c), '^"(.*)"$', "$1")
     return F.when(~v.isin(*MISSING_TOKENS), v)
 
 
@@ -63,7 +67,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     head = _strip_cr(F.col("line"))
     names = F.transform(
         F.split(F.regexp_replace(head, "^" + _BOM, ""), ",", -1),
-        lambda n: F.regexp_replace(F.trim(n), '^"(.*)"$', "$1"),
+        lambda n: F.regexp_replace(_trim(n), '^"(.*)"$', "$1"),
     )
     return (lines.filter(F.col("line_no") == 1)
             .select("file_name",
@@ -156,22 +160,16 @@ class UploadStore:
         self.quarantine_path = os.path.join(root, "quarantine")
         self.ledger_path = os.path.join(root, "ledger")
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
-
     def ledger(self) -> DataFrame:
-        if not self._exists(self.ledger_path):
+        if not path_exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
     def _committed(self, path: str) -> DataFrame | None:
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             return None
         batches = self.ledger().select("batch").distinct()
-        return self.spark.read.parquet(path).join(broadcast_if_small(batches), "batch", "left_semi").drop("batch")
+        return self.spark.read.parquet(path).join(batches, "batch", "left_semi").drop("batch")
 
     def points(self) -> DataFrame | None:
         """Loaded points of committed batches."""
@@ -194,14 +192,14 @@ class UploadStore:
         new_lines = lines.join(done, "file_name", "left_anti")
         classified = classify_lines(new_lines).persist()
         try:
-            (classified.filter(F.col("status") == "point").select(*POINT_COLUMNS)
-             .withColumn("batch", F.lit(batch))
-             .write.mode("append").partitionBy("batch").parquet(self.points_path))
-            (classified.filter(F.col("status") == "rejected")
-             .select("file_name", "line_no", "line", "reason").withColumn("batch", F.lit(batch))
-             .write.mode("append").partitionBy("batch").parquet(self.quarantine_path))
-            counts = line_counts(classified).withColumn("batch", F.lit(batch))
-            counts.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("append").parquet(self.ledger_path)
+            def write(rows, path):
+                # the batch's own folder: a replay replaces what a stopped attempt left there
+                rows.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch}"))
+
+            write(classified.filter(F.col("status") == "point").select(*POINT_COLUMNS), self.points_path)
+            write(classified.filter(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason"),
+                  self.quarantine_path)
+            write(line_counts(classified).select(*COUNT_COLUMNS), self.ledger_path)
         finally:
             classified.unpersist()
         return self.ledger().filter(F.col("batch") == batch).select(*COUNT_COLUMNS)

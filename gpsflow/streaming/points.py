@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gpsflow.operators import incremental as I
 from gpsflow.operators import safety as S
 from gpsflow.operators.trips import CELL, TRIP, with_cells
-from gpsflow.sources.tracks import POINT_SCHEMA, nan_to_null
+from gpsflow.sources.tracks import POINT_SCHEMA, nan_to_null, stream_table
 from gpsflow.streaming.tables import AppendTable, Ledger, PartitionedVersionedTable, VersionedTable
 
 ALERT_COLUMNS = ["point_id", "randomized_id", "h3_index", "ts", "received_at", "spd", "alt"]
@@ -43,13 +43,12 @@ TURN_POINT_SCHEMA = T.StructType([T.StructField("point_id", T.LongType()), T.Str
                                   T.StructField("azm", T.DoubleType())])
 
 
-def point_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                 files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of point files landing in ``folder``, typed and with NaN read as missing."""
-    reader = spark.readStream.schema(POINT_SCHEMA).option("pathGlobFilter", pattern)
+def point_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of point files landing in the folder ``path`` (or the one file there), typed and with NaN read as missing."""
+    reader = spark.readStream.schema(POINT_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return nan_to_null(reader.parquet(folder))
+    return nan_to_null(stream_table(reader, path))
 
 
 def _run(stream: DataFrame, handle: Callable[[DataFrame, str], None], ledger: Ledger, checkpoint: str,

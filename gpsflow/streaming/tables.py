@@ -20,13 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LEDGER_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("seq", T.LongType())])
-
+from gpsflow.session import path_exists
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+_LEDGER_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("seq", T.LongType())])
 
 
 class Ledger:

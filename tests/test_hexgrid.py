@@ -1,4 +1,4 @@
-"""The hexagon grid: Spark UDF, Spark expressions and the NumPy version agree; centres map back."""
+"""The hexagon grid: published cells, the Spark function against the NumPy version; centres map back."""
 
 import math
 
@@ -10,6 +10,30 @@ from gpsflow.functions import hexgrid as H
 from gpsflow.functions import hexgrid_geometry as geo
 
 
+#: Cells of the public grid and their centres.
+PUBLISHED = {
+    "89215380603ffff": (51.0904141566232, 71.4361451288263),
+    "89215380617ffff": (51.093828447972825, 71.43641464562984),
+    "89215380643ffff": (51.08202388352266, 71.43074627778203),
+    "8921538315bffff": (51.09342522659524, 71.39374320054655),
+    "89215380647ffff": (51.08358546431209, 71.43560620608139),
+    "89215383323ffff": (51.0807523623078, 71.41643640169887),
+}
+
+
+def test_published_cells_and_centres(spark):
+    df = spark.createDataFrame([(cell, *place) for cell, place in PUBLISHED.items()], "cell string, lat double, lng double")
+    for r in H.with_cell(df, out="found").select("*", H.cell_centre(F.col("cell")).alias("centre")).collect():
+        assert r.found == r.cell
+        assert abs(r.centre.lat - r.lat) < 1e-9 and abs(r.centre.lng - r.lng) < 1e-9
+
+
+def test_a_filter_does_not_compute_cells_again(spark):
+    df = spark.createDataFrame([(51.1, 71.4)], "lat double, lng double")
+    plan = H.with_cell(df).where("h3_index IS NOT NULL").groupBy("h3_index").count()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def _sample_points():
     rng = np.random.default_rng(7)
     lat = np.degrees(np.arcsin(rng.uniform(-1, 1, 3000)))
@@ -20,18 +44,16 @@ def _sample_points():
     return pd.DataFrame({"pid": range(3008), "lat": list(lat) + extra_lat, "lng": list(lng) + extra_lng})
 
 
-def test_udf_and_expressions_match_numpy(spark):
+def test_spark_matches_numpy(spark):
     pdf = _sample_points()
     df = spark.createDataFrame(pdf)
     for res in (0, 5, 9, 15):
         a = {r.pid: r.c for r in H.with_cell(df, out="c", res=res).collect()}
-        b = {r.pid: r.c for r in H.with_cell_expr(df, out="c", res=res).collect()}
         ok = pdf.lat.notna() & pdf.lng.notna() & ~pdf.lat.isna()
         ids = geo.geo_to_cell_np(pdf.lat[ok].to_numpy(float), pdf.lng[ok].to_numpy(float), res)
         want = {int(p): format(int(i), "x") for p, i in zip(pdf.pid[ok], ids)}
         for pid in pdf.pid:
             assert a[pid] == want.get(pid), (res, pid)
-            assert b[pid] == want.get(pid), (res, pid)
 
 
 def test_cell_ids_are_fifteen_hex_digits_with_resolution(spark):
