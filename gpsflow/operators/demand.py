@@ -8,7 +8,7 @@ variants use ``percentile_approx`` for very many distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gpsflow.operators.trips import CELL, TRIP
@@ -75,31 +75,37 @@ def hot_cells(cell_counts: DataFrame, q: float = HOT_QUANTILE) -> DataFrame:
     return at_least_quantile(cell_counts, "count", q)
 
 
-SKETCH_ROWS = 800  # of a quantile sketch: rank errors stay below half a percent, and smaller groups are exact
+APPROX_ACCURACY = 10000  # rank error of an approximate quantile: one part in so many
 SKETCH_BITS = 14  # log2 of a distinct-count sketch's registers: standard error 0.8%, small groups exact
 
 
-def _with_sketch(df: DataFrame, col: str, keys=None) -> DataFrame:
-    """Add a mergeable sketch of ``col`` over all rows, or over those of the same ``keys``, and their number."""
-    sketch = (F.kll_sketch_agg_double(F.col(col).cast("double"), F.lit(SKETCH_ROWS)).alias("_sketch"), F.count(col).alias("_n"))
-    return df.join(df.groupBy(*keys).agg(*sketch), keys) if keys else df.crossJoin(F.broadcast(df.agg(*sketch)))
+def _with_cut(df: DataFrame, col: str, q: float, keys=None) -> DataFrame:
+    """Add a value near the q-quantile, over all rows or per ``keys``, and its exact place among them.
 
+    The approximate quantile is always one of the values, the interpolated one
+    mostly lies between two.  Its place tells on which side of it the value is.
+    """
+    def attach(rows, found):
+        return rows.join(found, keys) if keys else rows.crossJoin(F.broadcast(found))
 
-def _rows_up_to(value) -> Column:
-    """About how many of the sketched values are at most ``value``."""
-    return F.kll_sketch_get_rank_double("_sketch", value.cast("double")) * F.col("_n")
+    keys = keys or []
+    cut = attach(df, df.groupBy(*keys).agg(F.percentile_approx(F.col(col).cast("double"), q, APPROX_ACCURACY).alias("_cut")))
+    place = cut.groupBy(*keys).agg(F.first("_cut").alias("_cut"), (F.lit(q) * (F.count(col) - 1)).alias("_place"),
+                                   F.count_if(F.col(col) < F.col("_cut")).alias("_first"),
+                                   (F.count_if(F.col(col) <= F.col("_cut")) - 1).alias("_last"))
+    return attach(df, place)
 
 
 def approx_at_least_quantile(df: DataFrame, col: str, q: float, keys=None) -> DataFrame:
-    """Rows whose value is about at least the interpolated q-quantile: its last place is not before the quantile's."""
-    last = _rows_up_to(F.col(col)) - 1
-    return _with_sketch(df, col, keys).where(last >= F.lit(q) * (F.col("_n") - 1) - 1e-6).drop("_sketch", "_n")
+    """Rows whose ``col`` is at least about the interpolated q-quantile."""
+    fits = (F.col(col) > F.col("_cut")) | ((F.col(col) == F.col("_cut")) & (F.col("_last") >= F.col("_place") - 1e-9))
+    return _with_cut(df, col, q, keys).where(fits).select(*df.columns)
 
 
 def approx_at_most_quantile(df: DataFrame, col: str, q: float) -> DataFrame:
-    """Rows whose value, a whole number, is about at most the interpolated q-quantile."""
-    first = _rows_up_to(F.col(col) - 0.5)
-    return _with_sketch(df, col).where(first <= F.lit(q) * (F.col("_n") - 1) + 1e-6).drop("_sketch", "_n")
+    """Rows whose ``col`` is at most about the interpolated q-quantile."""
+    fits = (F.col(col) < F.col("_cut")) | ((F.col(col) == F.col("_cut")) & (F.col("_first") <= F.col("_place") + 1e-9))
+    return _with_cut(df, col, q).where(fits).select(*df.columns)
 
 
 def approx_cell_trip_counts(cells: DataFrame) -> DataFrame:
