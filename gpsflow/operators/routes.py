@@ -33,6 +33,17 @@ def od_matrix(cells: DataFrame, order_by: str = "azm") -> DataFrame:
             .agg(F.sum("points").cast("long").alias("count")))
 
 
+def route_flow_by_day(cells: DataFrame, order_by: str = "azm") -> DataFrame:
+    """Points per calendar day of fix time and route; a trip has one route on all its days.
+
+    Points are counted per trip and day before the join with the trips' routes.
+    """
+    days = (cells.where(F.col(TRIP).isNotNull() & F.col("ts").isNotNull())
+            .groupBy(TRIP, F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("points")))
+    return (days.join(trip_endpoints(cells, order_by), TRIP).groupBy("day", *OD)
+            .agg(F.sum("points").cast("long").alias("count")))
+
+
 def route_trip_counts(cells: DataFrame, order_by: str = "azm") -> DataFrame:
     """Per route: distinct trips and points (each trip has exactly one route)."""
     return (trip_routes(cells, order_by).groupBy(*OD)

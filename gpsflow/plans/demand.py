@@ -13,14 +13,21 @@ from gpsflow.operators import layers as L
 from gpsflow.operators import routes as R
 from gpsflow.operators import trips as TR
 from gpsflow.operators.allocation import allocate_observed as _allocate_observed
-from gpsflow.session import job_path
-from gpsflow.sources.tracks import read_forecasts, read_points, write_json_layer
+from gpsflow.session import fresh_path, job_path
+from gpsflow.sources.tracks import read_forecasts, read_points, write_json_layer, write_table
 
 
 def _cells(spark, folder, res=9):
     return TR.with_cells(read_points(spark, folder), res)
 
 
+def _counted(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    """Counts written once, for layers that read them several times."""
+    path = fresh_path(spark, "counts")
+    write_table(counts, path)
+    return spark.read.schema(counts.schema).parquet(path)
+
+
 def cell_demand(spark: SparkSession, folder: str) -> DataFrame:
     return D.cell_demand(_cells(spark, folder))
 
@@ -38,7 +45,7 @@ def hot_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heat_layer_table(spark: SparkSession, folder: str) -> DataFrame:
-    return L.heat_layer(D.cell_demand(_cells(spark, folder))).select("h3_index", "count", "lat", "lng", "normalized")
+    return L.heat_layer(_counted(spark, D.cell_demand(_cells(spark, folder)))).select("h3_index", "count", "lat", "lng", "normalized")
 
 
 def heat_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +66,7 @@ def density_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def od_flow_layer_table(spark: SparkSession, folder: str, top_n: int = 50) -> DataFrame:
-    return L.od_flow_layer(R.od_matrix(_cells(spark, folder)), top_n)
+    return L.od_flow_layer(_counted(spark, R.od_matrix(_cells(spark, folder))), top_n)
 
 
 def od_flow_layer(spark: SparkSession, folder: str) -> DataFrame:

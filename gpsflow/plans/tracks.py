@@ -62,6 +62,10 @@ def route_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     return R.route_trip_counts(_cells(spark, folder))
 
 
+def route_flow_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return R.route_flow_by_day(_cells(spark, folder))
+
+
 def popular_routes(spark: SparkSession, folder: str) -> DataFrame:
     return R.popular_routes(R.od_matrix(_cells(spark, folder)))
 

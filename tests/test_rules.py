@@ -90,6 +90,14 @@ def test_popular_routes_rank_every_route(spark, case):
     assert [(r.rank, -r["count"], r.start_h3_index, r.end_h3_index) for r in got] == [(k, *w) for k, w in enumerate(want, 1)]
 
 
+def test_route_flow_by_day(spark, case):
+    folder, points = case
+    timed = points[points.ts.notna()].merge(routes(points), left_on="randomized_id", right_index=True)
+    want = timed.groupby([timed.ts.dt.date, "first", "last"]).size().to_dict()
+    got = {(r.day, r.start_h3_index, r.end_h3_index): r["count"] for r in PT.route_flow_by_day(spark, folder).collect()}
+    assert got == want
+
+
 def test_split_takes_a_fifth_of_the_cells(spark, case):
     rows = PM.train_test_split(spark, case[0]).collect()
     assert sum(r.is_test for r in rows) == math.ceil(0.2 * len(rows)) and len({r.h3_index for r in rows}) == len(rows)
