@@ -11,9 +11,8 @@ from gpsflow.llm.mixing import mix, repetition_rates, source_sizes, tempered_wei
 from gpsflow.llm.positional_index import without_benchmark
 from gpsflow.llm.sharding import shard
 from gpsflow.llm.simhash import one_of_each_group
-from gpsflow.llm.storing import stored
 from gpsflow.llm.toxicity import without_toxic
-from gpsflow.sources.tracks import table_path
+from gpsflow.sources.tracks import stored, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

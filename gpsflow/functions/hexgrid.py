@@ -299,6 +299,18 @@ def cell_id_udf(res: int = DEFAULT_RES):
     return cell_id.asNondeterministic()
 
 
+def neighbours_udf(res: int = DEFAULT_RES):
+    """A pandas UDF: cell id BIGINT -> ids of the cells that share a side with it."""
+    tables = geo.base_tables()
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def neighbours(cell: pd.Series) -> pd.Series:
+        geo.install_base_tables(tables)
+        return pd.Series(list(geo.neighbours_np(cell.to_numpy(dtype=np.int64), res)) if len(cell) else [])
+
+    return neighbours
+
+
 def with_cell(df: DataFrame, lat: str = "lat", lng: str = "lng", res: int = DEFAULT_RES,
               out: str = "h3_index", as_string: bool = True) -> DataFrame:
     """Add the resolution-``res`` cell of (lat, lng) as ``out`` (NULL if either is NULL or NaN)."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gpsflow.operators.demand import RARE_QUANTILE, at_most_quantile
 from gpsflow.operators.routes import OD
-from gpsflow.operators.trips import TRIP, trip_endpoints, trip_point_counts, trip_sequence
+from gpsflow.operators.trips import TRIP, trip_endpoints, trip_point_counts, with_previous
 
 SPEED_LIMIT = 120.0
 ALTITUDE_LIMIT = 2000.0
@@ -37,11 +37,11 @@ def physical_anomalies(points: DataFrame, threshold_speed: float = SPEED_LIMIT,
 
 def turns(points: DataFrame, order_by: str = "azm", circular: bool = False) -> DataFrame:
     """Every point of a trip with azm_prev and azm_diff (plain or compass-circle degrees)."""
-    seq = trip_sequence(points, order_by, "azm").select("point_id", F.col("prev_value").alias("azm_prev"))
-    d = F.abs(_real("azm") - F.col("azm_prev"))
+    before = with_previous(points, order_by).withColumn("azm_prev", F.col("previous.azm")).drop("seq", "previous")
+    d = F.abs(F.col("azm") - F.col("azm_prev"))
     if circular:
         d = F.least(d, F.lit(360.0) - d)
-    return points.join(seq, "point_id").withColumn("azm_diff", d)
+    return before.withColumn("azm_diff", d)
 
 
 def sudden_turns(points: DataFrame, threshold: float = TURN_LIMIT, order_by: str = "azm",

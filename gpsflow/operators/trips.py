@@ -8,9 +8,9 @@ One trip id can hold a large share of all rows (a shared device), so nothing
 here puts a whole trip into one task:
 
 * endpoints are a ``min_by`` / ``max_by`` aggregation, combined map-side;
-* positions within a trip come from a global range-partitioned sort, so one
-  trip spreads over many partitions, and the previous point is found by a
-  join on global position (see ``trip_sequence``).
+* positions within a trip and previous points come from a global
+  range-partitioned sort, so one trip spreads over many partitions (see
+  ``with_previous``).
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gpsflow.functions.hexgrid import DEFAULT_RES, with_cell
 from gpsflow.session import shared_folder
+from gpsflow.sources.tracks import nan_to_null
 
 TRIP = "randomized_id"
 CELL = "h3_index"
@@ -30,16 +31,11 @@ def with_cells(df: DataFrame, res: int = DEFAULT_RES, out: str = CELL) -> DataFr
     return with_cell(df, "lat", "lng", res, out)
 
 
-def _order_value(order_by: str) -> Column:
-    c = F.col(order_by)
-    if order_by == "azm":
-        c = F.nanvl(c, F.lit(None).cast("double"))
-    return c
-
-
 def order_key(order_by: str = "azm") -> Column:
     """Sort key of trip order: value ascending, missing last, ties by point_id."""
-    v = _order_value(order_by)
+    v = F.col(order_by)
+    if order_by == "azm":
+        v = F.nanvl(v, F.lit(None).cast("double"))
     return F.struct(v.isNull().alias("missing"), v.alias("value"), F.col("point_id").alias("point_id"))
 
 
@@ -76,66 +72,53 @@ def trip_point_counts(points: DataFrame) -> DataFrame:
     return points.where(F.col(TRIP).isNotNull()).groupBy(TRIP).agg(F.count(F.lit(1)).alias("points"))
 
 
-def trip_sequence(points: DataFrame, order_by: str = "azm", value_col: str = "azm") -> DataFrame:
-    """Position in trip order and the previous point's ``value_col``.
-
-    Returns point_id, randomized_id, seq (1-based) and ``prev_value`` (NULL on
-    a trip's first point).  Rows with NULL trip id are left out.
+def with_previous(points: DataFrame, order_by: str = "azm", columns=("azm",)) -> DataFrame:
+    """Every point of a trip with ``seq``, its 1-based place in trip order, and ``previous``.
 
-    No step groups a trip into one task, however large the trip:
+    ``previous`` is a struct of the trip id and ``columns`` of the trip's point
+    before this one, NULL on the first.  Rows with NULL trip id are left out.
 
-    1. a global sort by (trip, order key) range-partitions the rows, so one
-       trip spreads over as many partitions as its size needs; the sorted rows
-       are checkpointed so every later step sees the same partitions;
-    2. a row's global position is its partition's offset (a running sum over
-       one count per partition) plus its index inside the partition;
-    3. the previous row is found by an equi-join on position, which shuffles
-       evenly by position, not by trip;
-    4. a trip's first position is a running maximum of trip-start positions,
-       within each sorted partition and carried in from earlier partitions.
+    No step groups a trip into one task, however large the trip: a global sort
+    spreads it over as many partitions as it needs, rows look back inside their
+    own partition, and one row per partition carries over what the partitions
+    before it end with.  The sorted rows are checkpointed, since sorting again
+    could draw other partition bounds.
     """
-    spark = points.sparkSession
-    shared_folder(spark)
-    v = _order_value(order_by)
-    val = F.nanvl(F.col(value_col), F.lit(None).cast("double")) if value_col in ("azm", "lat", "lng", "alt", "spd") \
-        else F.col(value_col)
-    base = (points.where(F.col(TRIP).isNotNull())
-            .select("point_id", TRIP, v.isNull().alias("_missing"), v.alias("_ov"), val.alias("_val")))
-    ordered = (base.orderBy(TRIP, "_missing", "_ov", "point_id")
-               .select("point_id", TRIP, "_val",
-                       F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+    shared_folder(points.sparkSession)
+    ordered = (nan_to_null(points).where(F.col(TRIP).isNotNull())
+               .orderBy(TRIP, F.asc_nulls_last(order_by), "point_id")
+               .withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
                .checkpoint(eager=True))
-    # one row per sorted partition: bounded by the partition count, not by the data
-    parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_mid0"))
-    every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("_part", "_mid0", F.coalesce(F.sum("_n").over(every), F.lit(0)).alias("_offset"))
-    placed = (ordered.join(F.broadcast(parts), "_part")
-              .select("point_id", TRIP, "_val", "_part",
-                      (F.col("_offset") + F.col("_mid") - F.col("_mid0")).alias("_pos")))
-    before = placed.select((F.col("_pos") + 1).alias("_pos"), F.col(TRIP).alias("_prev_trip"),
-                           F.col("_val").alias("_prev_val"))
-    linked = placed.join(before, "_pos", "left").select(
-        "point_id", TRIP, "_part", "_pos", "_prev_val",
-        (F.col("_prev_trip").isNull() | (F.col("_prev_trip") != F.col(TRIP))).alias("_start"))
-    start_pos = F.when(F.col("_start"), F.col("_pos"))
-    in_part = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    carried = linked.select("*", F.max(start_pos).over(in_part).alias("_first_here"))
-    last_start = carried.groupBy("_part").agg(F.max(start_pos).alias("_part_start"))
-    last_start = last_start.select(
-        "_part", F.max("_part_start").over(every).alias("_carry_in"))
-    return (carried.join(F.broadcast(last_start), "_part")
-            .select("point_id", TRIP,
-                    (F.col("_pos") - F.coalesce(F.col("_first_here"), F.col("_carry_in")) + 1).cast("long").alias("seq"),
-                    F.when(~F.col("_start"), F.col("_prev_val")).alias("prev_value")))
+    here = F.struct(TRIP, *[c for c in columns if c != TRIP])
+    last_trip_start = -F.max(F.struct(F.col(TRIP), (-F.col("_row")).alias("_minus")))["_minus"]
+    ends = ordered.groupBy("_part").agg(F.max_by(here, "_row").alias("_end"),
+                                        (F.max("_row") - last_trip_start + 1).alias("_tail"))
+    seen = F.sum("_tail").over(Window.partitionBy(f"_end.{TRIP}").orderBy("_part"))
+    by_part = Window.orderBy("_part")
+    carried = (ends.withColumn("_seen", seen)
+               .select("_part", F.lag("_end").over(by_part).alias("_carried"), F.lag("_seen").over(by_part).alias("_seen")))
+    in_part = Window.partitionBy("_part").orderBy("_row")
+    looked = ordered.join(F.broadcast(carried), "_part").withColumn("_before", F.lag(here).over(in_part))
+    opens = F.when(~F.col(f"_before.{TRIP}").eqNullSafe(F.col(TRIP)), F.col("_row"))
+    start = F.max(opens).over(in_part.rowsBetween(Window.unboundedPreceding, 0))
+    before = F.coalesce("_before", "_carried")
+    earlier = F.when(F.col(f"_carried.{TRIP}") == F.col(TRIP), F.col("_seen")).otherwise(0)
+    return looked.select(*points.columns, (F.col("_row") - start + 1 + earlier).cast("long").alias("seq"),
+                         F.when(before[TRIP] == F.col(TRIP), before).alias("previous"))
+
+
+def trip_sequence(points: DataFrame, order_by: str = "azm") -> DataFrame:
+    """point_id, randomized_id and the point's place ``seq`` in trip order."""
+    return with_previous(points.select(*dict.fromkeys(["point_id", TRIP, order_by])), order_by, ()).select("point_id", TRIP, "seq")
 
 
 def heading_change(points: DataFrame, order_by: str = "azm") -> DataFrame:
     """azm_prev and |azm - azm_prev| for every input row (NULL for NULL trips and first points)."""
-    seq = trip_sequence(points, order_by, "azm").select("point_id", F.col("prev_value").alias("azm_prev"))
-    azm = F.nanvl(F.col("azm"), F.lit(None).cast("double"))
-    return (points.select("point_id", azm.alias("_azm"))
-            .join(seq, "point_id", "left")
-            .select("point_id", "azm_prev", F.abs(F.col("_azm") - F.col("azm_prev")).alias("azm_diff")))
+    rows = points.select(*dict.fromkeys(["point_id", TRIP, "azm", order_by]))
+    before = F.col("previous.azm")
+    changed = with_previous(rows, order_by).select("point_id", before.alias("azm_prev"), F.abs(F.col("azm") - before).alias("azm_diff"))
+    none = F.lit(None).cast("double")
+    return changed.unionByName(rows.where(F.col(TRIP).isNull()).select("point_id", none.alias("azm_prev"), none.alias("azm_diff")))
 
 
 def trip_cell_counts(cells: DataFrame) -> DataFrame:

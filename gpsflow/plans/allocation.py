@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gpsflow.operators import allocation as A
+from gpsflow.operators import dispatch as D
 from gpsflow.session import job_path
-from gpsflow.sources.tracks import read_forecasts, read_plans
+from gpsflow.sources.tracks import read_forecasts, read_plans, stored
 
 
 def _inputs(spark, folder):
@@ -53,3 +54,9 @@ def allocation_shortfall(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_allocation(spark: SparkSession, folder: str) -> DataFrame:
     return A.exact_allocation(*_inputs(spark, folder))
+
+
+def driver_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Which drivers go from which cell to which when a plan's next allocation takes effect."""
+    forecasts, plans = _inputs(spark, folder)
+    return D.driver_moves(stored(A.exact_allocation(forecasts, plans), "exact_allocation"), forecasts)

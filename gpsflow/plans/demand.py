@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
+import json
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gpsflow.functions.hexgrid import cell_centre
+from gpsflow.operators import backtest as B
 from gpsflow.operators import demand as D
+from gpsflow.operators import dispatch as DI
 from gpsflow.operators import layers as L
+from gpsflow.operators import rise as RI
 from gpsflow.operators import routes as R
 from gpsflow.operators import trips as TR
 from gpsflow.operators.allocation import allocate_observed as _allocate_observed
-from gpsflow.session import fresh_path, job_path
-from gpsflow.sources.tracks import read_forecasts, read_points, write_json_layer, write_table
+from gpsflow.session import job_path, write_text
+from gpsflow.sources.tracks import read_forecasts, read_points, stored, table_path, write_json_layer, write_table
 
 
 def _cells(spark, folder, res=9):
     return TR.with_cells(read_points(spark, folder), res)
 
 
-def _counted(spark: SparkSession, counts: DataFrame) -> DataFrame:
-    """Counts written once, for layers that read them several times."""
-    path = fresh_path(spark, "counts")
-    write_table(counts, path)
-    return spark.read.schema(counts.schema).parquet(path)
-
-
 def cell_demand(spark: SparkSession, folder: str) -> DataFrame:
     return D.cell_demand(_cells(spark, folder))
 
@@ -45,7 +43,7 @@ def hot_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heat_layer_table(spark: SparkSession, folder: str) -> DataFrame:
-    return L.heat_layer(_counted(spark, D.cell_demand(_cells(spark, folder)))).select("h3_index", "count", "lat", "lng", "normalized")
+    return L.heat_layer(stored(D.cell_demand(_cells(spark, folder)), "counts")).select("h3_index", "count", "lat", "lng", "normalized")
 
 
 def heat_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +64,7 @@ def density_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def od_flow_layer_table(spark: SparkSession, folder: str, top_n: int = 50) -> DataFrame:
-    return L.od_flow_layer(_counted(spark, R.od_matrix(_cells(spark, folder))), top_n)
+    return L.od_flow_layer(stored(R.od_matrix(_cells(spark, folder)), "counts"), top_n)
 
 
 def od_flow_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,3 +136,28 @@ def forecast_vs_observed(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted demand of every forecast run and cell beside the observed point count."""
     observed = D.cell_demand(TR.with_cells(read_points(spark, folder).select("lat", "lng")))
     return D.forecast_vs_observed(read_forecasts(spark, folder), observed)
+
+
+def hot_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring hot cells joined into zones with their total demand."""
+    return DI.hot_zones(stored(hot_cells(spark, folder), "hot_cells"))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every forecast run judged by the points in the time window it predicted."""
+    cells = TR.with_cells(read_points(spark, folder).select("ts", "lat", "lng"))
+    horizons = spark.read.parquet(table_path(folder, "forecast_horizons"))
+    return B.forecast_backtest(read_forecasts(spark, folder), horizons, stored(B.time_counts(cells), "time_counts"))
+
+
+def demand_rise_alerts(spark: SparkSession, folder: str, replay_day: str = "2026-03-29") -> DataFrame:
+    """Forecast every cell's next quarter hour through one day; write the alerts and the fitted weights."""
+    path = job_path(spark, "demand_rise_alerts", folder)
+    cells = TR.with_cells(read_points(spark, folder).select("ts", "received_at", "lat", "lng"))
+    seen = stored(RI.arrivals(cells), "arrivals")
+    day = (date.fromisoformat(replay_day) - date(1970, 1, 1)).days * RI.DAY
+    weights = RI.fit(seen, day)
+    write_text(spark, f"{path}/model.json", json.dumps(dict(zip(RI.INPUTS, weights))))
+    rows = stored(RI.forecast(RI.day_inputs(seen, day), weights), "demand_rise")
+    write_table(rows.where("alert"), f"{path}/alerts")
+    return rows

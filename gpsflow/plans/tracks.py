@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gpsflow.operators import cleaning as C
 from gpsflow.operators import routes as R
 from gpsflow.operators import safety as S
 from gpsflow.operators import trips as TR
@@ -141,3 +142,18 @@ def safety_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def flagged_trips(spark: SparkSession, folder: str) -> DataFrame:
     return S.flagged_trips(S.safety_report(_marked_points(spark, folder)))
+
+
+def clean_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one clean row per real fix for later jobs, and the unusable rows with a reason to a quarantine table."""
+    path = job_path(spark, "clean_tracks", folder)
+    rows = C.repaired(read_points(spark, folder))
+    write_table(rows.where(F.col("reason").isNotNull()), f"{path}/quarantine")
+    write_table(C.unique_fixes(rows.where(F.col("reason").isNull())), f"{path}/points")
+    return spark.read.parquet(f"{path}/points")
+
+
+def trip_detours(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance driven per trip against the straight line between its ends."""
+    rows = C.repaired(read_points(spark, folder))
+    return C.trip_detours(C.unique_fixes(rows.where(F.col("reason").isNull())))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gpsflow.session import path_exists
+from gpsflow.session import fresh_path, path_exists
 
 POINT_SCHEMA = T.StructType([
     T.StructField("point_id", T.LongType(), False),
@@ -113,6 +113,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     w.parquet(path)
 
 
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return the written table.
+
+    Later jobs read the files instead of computing ``df`` again, and a lost
+    executor costs only its unfinished tasks.  ``options`` go to the writer.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv_table(df: DataFrame, path: str) -> None:
     """CSV folder with a header line, NULL as an empty field, replacing earlier output.
 
