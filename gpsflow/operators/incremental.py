@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gpsflow.operators.trips import CELL, TRIP, _order_value
+from gpsflow.operators.trips import CELL, TRIP, order_value
 from gpsflow.sources.tracks import MEASURES
 
 OD = ["start_h3_index", "end_h3_index"]
@@ -80,7 +80,7 @@ def features_from_sums(sums: DataFrame) -> DataFrame:
 
 def trip_state(cells: DataFrame, order_by: str = "azm") -> DataFrame:
     """Per trip: first and last located point in trip order, and all its rows."""
-    v = _order_value(order_by)
+    v = order_value(order_by)
     end = F.when(F.col(CELL).isNotNull(),
                  F.struct(v.isNull().alias("missing"), v.cast("double").alias("value"),
                           F.col("point_id").alias("point_id"), F.col(CELL).alias("cell")))

@@ -31,11 +31,14 @@ def with_cells(df: DataFrame, res: int = DEFAULT_RES, out: str = CELL) -> DataFr
     return with_cell(df, "lat", "lng", res, out)
 
 
+def order_value(order_by: str) -> Column:
+    c = F.col(order_by)
+    return F.nanvl(c, F.lit(None).cast("double")) if order_by == "azm" else c
+
+
 def order_key(order_by: str = "azm") -> Column:
     """Sort key of trip order: value ascending, missing last, ties by point_id."""
-    v = F.col(order_by)
-    if order_by == "azm":
-        v = F.nanvl(v, F.lit(None).cast("double"))
+    v = order_value(order_by)
     return F.struct(v.isNull().alias("missing"), v.alias("value"), F.col("point_id").alias("point_id"))
 
 
