@@ -37,7 +37,7 @@ NOTICES = [
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", ["creative commons attribution 4 0"]),
     ("unlicense", "this is free and unencumbered software released into the public domain", ["released into the public domain"]),
 ]
-#: The rarest words of a notice through which it is reached, and the share of its words (by rarity) that must be in place.
+#: Through how many of a text's rarest licence words a notice is reached, and the share of its words (by rarity) that must be in place.
 RARE_WORDS = 3
 MIN_SCORE = 0.5
 
@@ -93,34 +93,47 @@ def word_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
 def holds(codes: np.ndarray, starts: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     """Which of ``starts`` have the whole ``phrase``."""
     found = (starts >= 0) & (starts + len(phrase) <= len(codes))
+    if not found.any():
+        return found
     for k, word in enumerate(phrase):
         found &= codes[np.clip(starts + k, 0, len(codes) - 1)] == word
     return found
 
 
-def find_notices(codes: np.ndarray, index: list[Template], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def find_notices(codes: np.ndarray, firsts: np.ndarray, index: list[Template], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """For every template the places where it stands, and its score there (0 to 1).
 
-    The rarest licence words lead to the templates that have them, at the place
-    that the word's position gives.  There the template's other words are
-    compared by position, and its key phrases must stand in full, at their place.
+    In each text that has all words of a template's key phrases, the rarest words
+    that it shares with the template lead to the places where the template could
+    begin.  There the template's other words are compared by position, and its key
+    phrases must stand in full, at their place.
     """
     order = np.argsort(codes, kind="stable")
     lists = np.searchsorted(codes[order], np.arange(len(weights) + 1))
+    texts = np.searchsorted(firsts, order, "right") - 1
+    has = np.zeros((len(weights), len(firsts)), bool)
+    for word in range(len(weights)):
+        has[word, texts[lists[word]:lists[word + 1]]] = True
     found = []
     for t in index:
         weight = weights[t.words]
-        rare = np.argsort(-weight, kind="stable")[:1 if t.base else RARE_WORDS]
-        starts = np.unique(np.concatenate([order[lists[t.words[k]]:lists[t.words[k] + 1]] - k for k in rare]))
+        looks = np.where(has[np.concatenate(t.keys)].all(axis=0), 1 if t.base else RARE_WORDS, 0)
+        starts = [np.zeros(0, np.int64)]
+        for word in sorted(set(t.words.tolist()), key=lambda word: (-weights[word], word)):
+            if not looks.any():
+                break
+            places, of = order[lists[word]:lists[word + 1]], texts[lists[word]:lists[word + 1]]
+            starts += [places[looks[of] > 0] - k for k in np.flatnonzero(t.words == word)]
+            looks -= has[word] & (looks > 0)
+        starts = np.unique(np.concatenate(starts))
         score = np.zeros(len(starts))
         for k, word in enumerate(t.words):
-            inside = (starts + k >= 0) & (starts + k < len(codes))
-            score += weight[k] * (inside & (codes[np.clip(starts + k, 0, max(0, len(codes) - 1))] == word) if len(codes) else 0)
+            score += weight[k] * holds(codes, starts + k, [word])
         score = np.minimum(score / weight.sum(), 1)
         good = score > (1 - 1e-9 if t.base else MIN_SCORE)
         for key in t.keys:
             offsets = [k for k in range(len(t.words) - len(key) + 1) if (t.words[k:k + len(key)] == key).all()]
-            good &= np.logical_or.reduce([holds(codes, starts + k, key) for k in offsets]) if len(codes) else False
+            good &= np.logical_or.reduce([holds(codes, starts + k, key) for k in offsets])
         found.append((starts[good], score[good]))
     return found
 
@@ -145,7 +158,7 @@ def scan_licenses(docs: DataFrame, keep: list[str], text: str = "text") -> DataF
             for piece in pieces(batch, "__text"):
                 codes, firsts = licence_words(piece["__text"], vocabulary)
                 rows = [{"n_words": int(n) - 1, "n_base": 0, "base_labels": set(), "labels": set(), "score": 0.0} for n in np.diff(firsts)]
-                for t, (starts, scores) in zip(index, find_notices(codes, index, weights)):
+                for t, (starts, scores) in zip(index, find_notices(codes, firsts, index, weights)):
                     for doc, start, score in zip(np.searchsorted(firsts, np.maximum(starts, 0), "right") - 1, starts, scores):
                         row, word = rows[doc], int(start - firsts[doc])
                         row["labels"].add(t.label)
