@@ -22,6 +22,8 @@ FIRST_DIGITS = "23456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 ALPHABETS = (DIGITS, LOWER, LOWER.upper())
 OCTETS = [str(n) for n in range(256)]
+#: Areas, groups and serials that a social security number can have.
+SSN_PARTS = ([f"{n:03d}" for n in range(1, 900) if n != 666], [f"{n:02d}" for n in range(1, 100)], [f"{n:04d}" for n in range(1, 10_000)])
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 #: Where a value may stand, by kind.  Values of the first kind that fits count.
 PATTERNS = {
@@ -118,6 +120,8 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         return lead + refill(value[len(lead):], "".join(permute_symbols(list(digits), alphabets, key, kind)))
     if kind == "ip":
         return ".".join(permute_symbols([str(int(n)) for n in value.split(".")], [OCTETS] * 4, key, kind))
+    if kind == "ssn":
+        return "-".join(permute_symbols(value.split("-"), SSN_PARTS, key, kind))
     if kind == "date":
         parts = [int(x) for x in re.split(r"\D", value)]
         orders = ["ymd"] if parts[0] > 99 else ["dmy", "mdy"]
@@ -128,7 +132,10 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
                 continue
             if not FIRST_DAY <= day <= LAST_DAY:
                 return None
-            new = date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, kind))
+            new = None
+            while new is None or (order == "mdy" and new.day <= 12):  # month first only where it can't be read as day first
+                day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, kind)
+                new = date.fromordinal(day)
             numbers = iter(f"{ {'y': new.year, 'm': new.month, 'd': new.day}[c]:0{4 if c == 'y' else 2}d}" for c in order)
             return re.sub(r"\d+", lambda _: next(numbers), value)
         return None

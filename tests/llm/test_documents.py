@@ -121,11 +121,29 @@ def test_notices_need_their_key_phrase(spark):
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs, ["doc_id"]).collect()} == {1: "gpl-3", 2: ""}
 
 
+def test_a_notice_is_found_without_its_rarest_words(spark):
+    notice = "redistribution and use in source and binary forms with or without changes are allowed"
+    texts = [(1, notice), (2, "forms in source and use"), (3, None), (4, "modification permitted without end")]
+    found = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string"), ["doc_id"]).collect()
+    assert {r.doc_id: r.labels for r in found} == {1: "bsd", 2: "", 3: "", 4: ""}
+    assert 0.5 < next(r.score for r in found if r.doc_id == 1) < 1
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_permutations_hit_every_value_once(size):
     assert sorted(pseudonyms.permute(k, size, b"key", "card") for k in range(size)) == list(range(size))
 
 
+def test_dates_and_security_numbers_stay_valid_and_apart():
+    days = [f"{a:02d}/{b:02d}/{y}" for y in range(1980, 1986) for a in range(1, 29) for b in range(1, 29) if min(a, b) <= 12]
+    new = {pseudonyms.pseudonym("date", day, b"key") for day in days}
+    assert len(new) == len(days) and None not in new
+    # made-up numbers
+    numbers = [f"{k:03d}-{k % 99 + 1:02d}-{k:04d}" for k in range(1, 666)]
+    masked = {pseudonyms.pseudonym("ssn", n, b"key") for n in numbers}
+    assert len(masked) == len(numbers) and all(re.fullmatch(pseudonyms.PATTERNS["ssn"], n) for n in masked)
+
+
 def test_pseudonyms_keep_format_and_links(odd_docs, no_docs, spark):
     # made-up numbers of the formats that the operator looks for
     texts = ["card 4111 1111 1111 1111 or 4111111111111111", "4111111111111112 fails its check", "born 1984-02-29, 29.02.1984", "call +1 (312) 555-3490", "from 10.0.0.1", "GB82 WEST 1234 5698 7654 32"]
