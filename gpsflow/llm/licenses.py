@@ -100,13 +100,14 @@ def holds(codes: np.ndarray, starts: np.ndarray, phrase: np.ndarray) -> np.ndarr
     return found
 
 
-def find_notices(codes: np.ndarray, firsts: np.ndarray, index: list[Template], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For every template the places where it stands, and its score there (0 to 1).
+def find_notices(codes: np.ndarray, firsts: np.ndarray, index: list[Template], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For every template the texts that hold it, the places where it begins, and its score there (0 to 1).
 
     In each text that has all words of a template's key phrases, the rarest words
     that it shares with the template lead to the places where the template could
     begin.  There the template's other words are compared by position, and its key
-    phrases must stand in full, at their place.
+    phrases must stand in full, at their place.  Only words of that text count: where
+    it opens inside the wording, the template begins before the text.
     """
     order = np.argsort(codes, kind="stable")
     lists = np.searchsorted(codes[order], np.arange(len(weights) + 1))
@@ -118,23 +119,27 @@ def find_notices(codes: np.ndarray, firsts: np.ndarray, index: list[Template], w
     for t in index:
         weight = weights[t.words]
         looks = np.where(has[np.concatenate(t.keys)].all(axis=0), 1 if t.base else RARE_WORDS, 0)
-        starts = [np.zeros(0, np.int64)]
+        reach = len(codes) + len(t.words)  # a text and a place from -len(t.words) on, as one number
+        begins = [np.zeros(0, np.int64)]
         for word in sorted(set(t.words.tolist()), key=lambda word: (-weights[word], word)):
             if not looks.any():
                 break
             places, of = order[lists[word]:lists[word + 1]], texts[lists[word]:lists[word + 1]]
-            starts += [places[looks[of] > 0] - k for k in np.flatnonzero(t.words == word)]
+            places, of = places[looks[of] > 0], of[looks[of] > 0]
+            begins += [of * reach + places - k + len(t.words) for k in np.flatnonzero(t.words == word)]
             looks -= has[word] & (looks > 0)
-        starts = np.unique(np.concatenate(starts))
+        of, starts = np.divmod(np.unique(np.concatenate(begins)), reach)
+        starts -= len(t.words)
+        stands = lambda k, phrase: holds(codes, starts + k, phrase) & (starts + k >= firsts[of]) & (starts + k < firsts[of + 1])
         score = np.zeros(len(starts))
         for k, word in enumerate(t.words):
-            score += weight[k] * holds(codes, starts + k, [word])
+            score += weight[k] * stands(k, [word])
         score = np.minimum(score / weight.sum(), 1)
         good = score > (1 - 1e-9 if t.base else MIN_SCORE)
         for key in t.keys:
             offsets = [k for k in range(len(t.words) - len(key) + 1) if (t.words[k:k + len(key)] == key).all()]
-            good &= np.logical_or.reduce([holds(codes, starts + k, key) for k in offsets])
-        found.append((starts[good], score[good]))
+            good &= np.logical_or.reduce([stands(k, key) for k in offsets])
+        found.append((of[good], starts[good], score[good]))
     return found
 
 
@@ -158,8 +163,8 @@ def scan_licenses(docs: DataFrame, keep: list[str], text: str = "text") -> DataF
             for piece in pieces(batch, "__text"):
                 codes, firsts = licence_words(piece["__text"], vocabulary)
                 rows = [{"n_words": int(n) - 1, "n_base": 0, "base_labels": set(), "labels": set(), "score": 0.0} for n in np.diff(firsts)]
-                for t, (starts, scores) in zip(index, find_notices(codes, firsts, index, weights)):
-                    for doc, start, score in zip(np.searchsorted(firsts, np.maximum(starts, 0), "right") - 1, starts, scores):
+                for t, places in zip(index, find_notices(codes, firsts, index, weights)):
+                    for doc, start, score in zip(*places):
                         row, word = rows[doc], int(start - firsts[doc])
                         row["labels"].add(t.label)
                         row["score"] = max(row["score"], float(score))

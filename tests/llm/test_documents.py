@@ -129,6 +129,15 @@ def test_a_notice_is_found_without_its_rarest_words(spark):
     assert 0.5 < next(r.score for r in found if r.doc_id == 1) < 1
 
 
+def test_a_notice_counts_for_the_text_that_holds_it(spark):
+    # the second text opens inside the notice; the first ends with the words that would come before
+    texts = [(1, "All of this work is licensed under the"), (2, "GNU General Public License Version 3, 29 June 2007"), (3, "this work is under the")]
+    scan = lambda rows: {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), ["doc_id"]).collect()}
+    found = scan(texts)
+    assert found[1] == found[3] == ("", 0.0) and found[2][0] == "gpl-3" and 0.5 < found[2][1] < 1
+    assert scan([texts[1], texts[0], texts[2]]) == found
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_permutations_hit_every_value_once(size):
     assert sorted(pseudonyms.permute(k, size, b"key", "card") for k in range(size)) == list(range(size))
