@@ -27,6 +27,18 @@ NOTICES = [
      ["apache license version 2"]),
     ("gpl-3", "this work is licensed under the gnu general public license version 3", ["gnu general public license", "version 3"]),
     ("gpl-2", "licensed under the terms of the gnu general public license version 2", ["gnu general public license", "version 2"]),
+    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license",
+     ["gnu general public license as published by the free software foundation", "version 3"]),
+    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation version 3 of the license",
+     ["gnu general public license as published by the free software foundation", "version 3"]),
+    ("gpl-3", "under the terms of version 3 of the gnu general public license as published by the free software foundation",
+     ["version 3 of the gnu general public license"]),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license",
+     ["gnu general public license as published by the free software foundation", "version 2"]),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation version 2 of the license",
+     ["gnu general public license as published by the free software foundation", "version 2"]),
+    ("gpl-2", "under the terms of version 2 of the gnu general public license as published by the free software foundation",
+     ["version 2 of the gnu general public license"]),
     ("lgpl", "under the terms of the gnu lesser general public license", ["gnu lesser general public license"]),
     ("agpl", "under the terms of the gnu affero general public license", ["gnu affero general public license"]),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),

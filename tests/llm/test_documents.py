@@ -121,6 +121,16 @@ def test_notices_need_their_key_phrase(spark):
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs, ["doc_id"]).collect()} == {1: "gpl-3", 2: ""}
 
 
+def test_source_file_notices_name_their_gpl_version(spark):
+    opening = "This program is free software: you can redistribute it and/or modify it under the terms of "
+    gpl = "the GNU General Public License as published by\n * the Free Software Foundation"
+    texts = [(10 * n + k, opening + rest) for n in (2, 3) for k, rest in enumerate([
+        f"{gpl}, either version {n} of the License, or (at your option) any later version.", f"{gpl}; version {n} of the License.", f"{gpl}; version {n}.", f"version {n} of {gpl}."])]
+    others = [(1, opening + gpl.replace("General", "Lesser General") + ", either version 3 of the License"), (2, opening + gpl + "."), (3, gpl), (4, "either version 3 of the License")]
+    found = licenses.scan_licenses(spark.createDataFrame(texts + others, "doc_id long, text string").coalesce(1), ["doc_id"]).collect()
+    assert {r.doc_id: r.labels for r in found} == {k: f"gpl-{k // 10}" for k, _ in texts} | {1: "lgpl", 2: "", 3: "", 4: ""}
+
+
 def test_a_notice_is_found_without_its_rarest_words(spark):
     notice = "redistribution and use in source and binary forms with or without changes are allowed"
     texts = [(1, notice), (2, "forms in source and use"), (3, None), (4, "modification permitted without end")]
