@@ -25,16 +25,26 @@ OCTETS = [str(n) for n in range(256)]
 #: Areas, groups and serials that a social security number can have.
 SSN_PARTS = ([f"{n:03d}" for n in range(1, 900) if n != 666], [f"{n:02d}" for n in range(1, 100)], [f"{n:04d}" for n in range(1, 10_000)])
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+#: Phone numbers: with a country code (6 to 12 more digits), and as written within America, France, Britain and Germany (after a 0), and Spain.
+PHONES = [
+    r"(?<![\w+])\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)",
+    r"(?<![\w+])(?:\+(?:\d{1,3}(?=[ ./(-])|\d\d)|00[1-9]\d{0,2}(?=[ ./(-]))(?:[ .-]?\(0\))?(?:(?: ?/ ?|[ .-])?\(?\d\)?){6,12}(?<!\))(?!\w)",
+    r"(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    r"(?<![\w+-])(?<!\d\.)0[1-9](?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){3}(?!\w)",
+    r"(?<![\w+-])(?<!\d\.)(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?/ ?|[ -]))(?:\d{3,6}-\d{1,4}|\d{3,5} \d{3,5}|\d{3} \d\d \d\d|\d\d(?: \d\d){2,3}|\d{5,8})(?!\w)",
+    r"(?<![\w+-])(?<!\d\.)0[1-9]\d{8,10}(?!\w)",
+    r"(?<![\w+-])(?<!\d\.)(?:[6-9]\d\d(?P<space>[ -])\d{3}(?P=space)\d{3}|[6-9]\d\d \d\d \d\d \d\d|[89]\d \d{3} \d\d \d\d)(?!\w)",
+]
 #: Where a value may stand, by kind.  Values of the first kind that fits count.
 PATTERNS = {
     "secret": r"(?i:\b(?:password|passwd|token|secret|api[_-]?key)\s*[=:]\s*[\"']?)(?P<secret_value>[A-Za-z0-9_\-]{8,})",
     "email": r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,}",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w(.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "phone": "|".join(PHONES),
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w)",
     "ssn": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d{1,2}(?P<sep>[./-])\d{1,2}(?P=sep)\d{4})(?![\w/-])",
+    "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d(?=T\d\d)|(?:\d{4}-\d\d-\d\d|\d{1,2}(?P<sep>[./-])\d{1,2}(?P=sep)\d{4})(?![\w/-]))",
 }
 VALUES = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()), re.ASCII)
 WORTH_A_LOOK = re.compile(r"[0-9@]|password|passwd|token|secret|api", re.IGNORECASE)
@@ -112,11 +122,15 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         body = plain[:2] + "00" + permute_text(plain[4:], key, kind, classes=(DIGITS,))
         return refill(value, f"{plain[:2]}{98 - iban_rest(body):02d}{body[4:]}")
     if kind == "phone":
-        lead = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d{2}|", value)[0]
+        # the country code and the 0 before an area stay, so that both ways to write a number get the same digits
+        lead = re.match(r"(?:\+|00)(?:\d{1,3}(?=[ ./(-])|\d{2})(?:[ .-]?\(0\))?|\(?0|", value)[0]
         digits = re.sub(r"\D", "", value[len(lead):])
         if not 6 <= len(digits) <= 12:
             return None
-        alphabets = [FIRST_DIGITS if k in (0, 3) and len(digits) == 10 and digits[k] in FIRST_DIGITS else DIGITS for k in range(len(digits))]
+        starts = ("0", "12345", "6789") if len(digits) == 9 else ("0", "1", FIRST_DIGITS)
+        alphabets = [next(a for a in starts if digits[0] in a), *[DIGITS] * (len(digits) - 1)]
+        if len(digits) == 10:
+            alphabets[3] = FIRST_DIGITS if digits[3] in FIRST_DIGITS else "01"
         return lead + refill(value[len(lead):], "".join(permute_symbols(list(digits), alphabets, key, kind)))
     if kind == "ip":
         return ".".join(permute_symbols([str(int(n)) for n in value.split(".")], [OCTETS] * 4, key, kind))

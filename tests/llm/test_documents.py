@@ -163,6 +163,37 @@ def test_dates_and_security_numbers_stay_valid_and_apart():
     assert len(masked) == len(numbers) and all(re.fullmatch(pseudonyms.PATTERNS["ssn"], n) for n in masked)
 
 
+# made-up numbers
+@pytest.mark.parametrize("number", [
+    "+33 6 12 34 56 78", "+33612345678", "+33 (0)6 12 34 56 78", "0033 6 12 34 56 78", "+44 (0)20 7946 0958", "+49 (30) 1234567", "+49 30 1234567-0", "+1 312 555 3490", "(312) 555-3490",
+    "06 12 34 56 78", "06.12.34.56.78", "0612345678", "612 345 678", "612 34 56 78", "91 234 56 78", "030 1234567", "030/1234567", "(030) 123 45 67", "0171 1234567", "020 7946 0958", "07700 900123"])
+def test_phone_numbers_of_each_form_are_replaced(number):
+    for text in (f"Tel. {number}, 3 rooms", f"({number})", f"{number} 2024"):
+        new, found = pseudonyms.replace_values(text, b"key")
+        assert [(f["kind"], text[f["start"]:f["end"]].strip("()")) for f in found] == [("phone", number.strip("()"))]
+        assert number not in new and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", text)
+        assert re.fullmatch(pseudonyms.PATTERNS["phone"], new[found[0]["start"]:found[0]["end"]])
+
+
+def test_a_phone_number_keeps_its_digits_in_every_form():
+    # a made-up number
+    new = [pseudonyms.replace_values(t, b"key")[0] for t in ("+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "06 12 34 56 78", "0612345678")]
+    assert len({re.sub(r"\D", "", n)[-9:] for n in new}) == 1
+    assert len({pseudonyms.pseudonym("phone", f"{a}{b:02d} 55{c} 0000", b"key") for a in range(10) for b in range(0, 100, 9) for c in range(10)}) == 1200
+
+
+@pytest.mark.parametrize("text", ["1985-03-12T00:00:00", "born 1985-03-12T00:00:00Z", "1985-03-12T08:30+01:00"])
+def test_the_date_of_a_timestamp_is_replaced(text):
+    new, found = pseudonyms.replace_values(text, b"key")
+    assert [f["kind"] for f in found] == ["date"] and "1985-03-12" not in new and new.partition("T")[2] == text.partition("T")[2]
+
+
+def test_other_numbers_are_no_phone_numbers():
+    # made-up numbers
+    for text, kinds in {"08-12-2020 10:30": ["date"], "01.02.2020": ["date"], "012-34-5678": ["ssn"], "10.0.0.1": ["ip"], "4111 1111 1111 1111": ["card"], "0.0612345678": [], "12 345 678": [], "2020-2024": []}.items():
+        assert [f["kind"] for f in pseudonyms.replace_values(text, b"key")[1]] == kinds
+
+
 def test_pseudonyms_keep_format_and_links(odd_docs, no_docs, spark):
     # made-up numbers of the formats that the operator looks for
     texts = ["card 4111 1111 1111 1111 or 4111111111111111", "4111111111111112 fails its check", "born 1984-02-29, 29.02.1984", "call +1 (312) 555-3490", "from 10.0.0.1", "GB82 WEST 1234 5698 7654 32"]
