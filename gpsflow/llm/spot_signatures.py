@@ -87,6 +87,17 @@ def similar_sets(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         F.col("likeness") >= threshold - 1e-9)
 
 
+def component_ids(marks: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """For every ``set_id`` in ``marks`` (doc_id, set_id, signatures) its ``component_id``: the smallest doc_id reachable over similar sets."""
+    sets = marks.groupBy("set_id").agg(F.first("signatures").alias("signatures"), F.min("doc_id").alias("least"))
+    sets = stored(sets, "spot_sets")
+    roots = stored(components(similar_sets(sets.select("set_id", "signatures"), threshold).select("a", "b")), "spot_roots")
+    placed = sets.join(roots, F.col("set_id") == F.col("node"), "left").select(
+        "set_id", "least", F.coalesce("root", "set_id").alias("root"))
+    names = placed.groupBy("root").agg(F.min("least").alias("component_id"))
+    return placed.join(names, "root").select("set_id", "component_id")
+
+
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row's ``doc_id``, ``fingerprint`` and ``component_id``: the smallest id reachable over similar documents.
 
@@ -95,13 +106,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, doc_id: str
     """
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     marks = stored(with_signatures(named, "text", "signatures").drop("text").withColumn("set_id", F.xxhash64("signatures")), "spots")
-    sets = marks.groupBy("set_id").agg(F.first("signatures").alias("signatures"), F.min("doc_id").alias("least"))
-    sets = stored(sets, "spot_sets")
-    roots = stored(components(similar_sets(sets.select("set_id", "signatures"), threshold).select("a", "b")), "spot_roots")
-    placed = sets.join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "least", F.coalesce("root", "set_id").alias("root"))
-    names = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    return marks.join(placed.join(names, "root").select("set_id", "component_id"), "set_id").select(
+    return marks.join(component_ids(marks, threshold), "set_id").select(
         "doc_id", fingerprint(F.col("signatures")).alias("fingerprint"), "component_id")
 
 
@@ -110,12 +115,14 @@ def compare_versions(texts: DataFrame) -> DataFrame:
 
     ``texts`` has doc_id, text, edited, and next_id, which names another row to
     compare the document with.  Adds ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next`` (NULL if there is no such row).
+    ``near_edited``, ``near_next`` (NULL if there is no such row) and, over all
+    documents, the ``component_id`` of :func:`similar_documents`.
     """
     others = [c for c in texts.columns if c not in ("text", "edited")]
-    spots = stored(with_signatures(with_signatures(texts, "text", "own"), "edited", "changed").drop("text", "edited"), "versions")
+    spots = stored(with_signatures(with_signatures(texts, "text", "own"), "edited", "changed").drop("text", "edited").withColumn("set_id", F.xxhash64("own")), "versions")
+    groups = component_ids(spots.select("doc_id", "set_id", F.col("own").alias("signatures")))
     other = spots.select(F.col("doc_id").alias("other_id"), F.col("own").alias("other"))
-    return spots.join(other, F.col("next_id") == F.col("other_id"), "left").select(
+    return spots.join(other, F.col("next_id") == F.col("other_id"), "left").join(groups, "set_id").select(
         *others, fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        F.when(F.col("other_id").isNotNull(), likeness(F.col("own"), F.col("other"))).alias("near_next"))
+        F.when(F.col("other_id").isNotNull(), likeness(F.col("own"), F.col("other"))).alias("near_next"), "component_id")

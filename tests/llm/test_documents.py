@@ -249,3 +249,11 @@ def test_spot_signature_groups_match_all_pairs(spark, small_dir, odd_docs, no_do
     got = spot_signatures.similar_documents(odd_docs)
     assert got.count() == odd_docs.count() and got.where("doc_id IN (1, 2, 4, 8) AND component_id = 1").count() == 4
     assert spot_signatures.similar_documents(no_docs).count() == 0
+
+
+def test_compared_versions_have_their_group(spark, small_dir):
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    texts = docs.select("doc_id", "text", F.reverse("text").alias("edited"), (F.col("doc_id") + 1).alias("next_id"))
+    got = {r.doc_id: (r.fingerprint, r.component_id) for r in spot_signatures.compare_versions(texts).collect()}
+    assert got == {r.doc_id: (r.fingerprint, r.component_id) for r in spot_signatures.similar_documents(docs).collect()}
+    assert len({group for _, group in got.values()}) < len(got) == docs.count()
