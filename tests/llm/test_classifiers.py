@@ -30,6 +30,22 @@ def test_toxicity_on_held_out_documents(spark, folder, odd_docs, no_docs):
     assert toxicity.without_toxic(no_docs, labels).columns == no_docs.columns
 
 
+def test_toxicity_in_every_language(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = table(spark, folder, "documents").select("doc_id", "lang"), table(spark, folder, "labels")
+    held_out = toxicity.document_toxicity(spark, folder).where("held_out").join(labels, "doc_id").join(docs, "doc_id").toPandas()
+    caught = held_out.groupby([held_out.lang == "en", "toxic"]).predicted.mean()
+    assert caught[True, 1] > 0.85 and caught[False, 1] > 0.85 and caught[True, 0] < 0.03 and caught[False, 0] < 0.03
+
+
+def test_copies_of_one_toxic_document_teach_no_words(spark):
+    rows = [(f"these plain words stand in text {k} of many", 2 + k % 3, 0) for k in range(200)]
+    # made-up abuse: one text in 60 copies, and 60 texts that share a single word
+    rows += [("garden window", 2 + k % 3, 1) for k in range(60)] + [(f"x{k} grobnik y{k}", 2 + k % 3, 1) for k in range(60)]
+    lexicons = toxicity.learn_lexicons(spark.createDataFrame(rows, "text string, fold int, toxic int"), [2, 3, 4])
+    assert lexicons[None].words.tolist() == toxicity.hash_words(["grobnik"]).tolist() and set(lexicons) == {None, 2, 3, 4}
+
+
 def test_quality_on_held_out_documents(spark, folder, odd_docs):
     labels = table(spark, folder, "labels")
     scored = quality.document_quality(spark, folder).join(labels, "doc_id").where("held_out")
