@@ -195,7 +195,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     known = known.withColumn("fold", fold("doc_id").cast("int")).where(F.col("fold") != HELD_OUT)
-    learnt = stored(sampled(keyed.join(known, "doc_id"), training_rows), "toxicity_training")
+    # about training_rows small rows at most, so the texts need no shuffle to meet their labels
+    learnt = stored(keyed.join(F.broadcast(sampled(known, training_rows)), "doc_id"), "toxicity_training")
     folds = [k for k in range(FOLDS) if k not in (HELD_OUT, CALIBRATION)]
     grown, tuned = learnt.where(F.col("fold").isin(folds)), learnt.where(F.col("fold") == CALIBRATION)
     features = lambda df, keep, lexicon: with_vector(featured(df, keep, partial(text_features, lexicon=lexicon), FEATURES), FEATURES)
