@@ -19,13 +19,13 @@ from gpsflow.sources.tracks import stored, table_path
 
 COMPONENTS = 32
 #: Further vectors in the block.  The more there are, the faster the wanted ones settle.
-GUARD = 16
+GUARD = 24
 #: Residual, as a share of the largest eigenvalue, at which an eigenvector is certified.
 TOLERANCE = 1e-13
 #: A filter strengthens no direction by more than this, or rounding would drown the others.
 MOST_GROWTH = 1e10
 MOST_DEGREE = 12
-LOWER_END_PASSES = 8
+LOWER_END_PASSES = 5
 SCALE, SHIFT = 64, 1_000_000
 
 
