@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gpsflow.operators import allocation as A
 from gpsflow.operators import dispatch as D
@@ -27,10 +29,19 @@ def allocation_floor(spark: SparkSession, folder: str) -> DataFrame:
     return A.allocation_floor(*_inputs(spark, folder))
 
 
-def write_allocations(spark: SparkSession, alloc: DataFrame, path: str) -> None:
-    """Write allocations partitioned by run; a rerun replaces only the runs it holds."""
-    (alloc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+def write_allocations(alloc: DataFrame, runs: DataFrame, path: str) -> None:
+    """Replace the allocations of ``runs`` (run_id) in the table at ``path``; other runs keep theirs.
+
+    A run without any allocation is written as a row of NULLs, so that nothing is
+    left of what it had before.
+    """
+    rows = runs.distinct().join(alloc, "run_id", "left").select(*alloc.columns)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+
+
+def read_allocations(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """All allocations in a table that :func:`write_allocations` wrote."""
+    return spark.read.schema(schema).parquet(path).where(F.col("forecast_id").isNotNull()).select(*schema.names)
 
 
 def allocate_drivers(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +49,9 @@ def allocate_drivers(spark: SparkSession, folder: str) -> DataFrame:
     forecasts, plans = _inputs(spark, folder)
     alloc = A.allocate_drivers(forecasts, plans)
     path = job_path(spark, "allocations", folder)
-    write_allocations(spark, alloc, path)
-    written = spark.read.schema(alloc.schema).parquet(path)
-    return written.join(forecasts.select("run_id").distinct(), "run_id", "left_semi").select(*alloc.columns)
+    runs = forecasts.select("run_id").distinct()
+    write_allocations(alloc, runs, path)
+    return read_allocations(spark, alloc.schema, path).join(runs, "run_id", "left_semi").select(*alloc.columns)
 
 
 def top_allocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def heat_layer(spark: SparkSession, folder: str) -> DataFrame:
     layer = heat_layer_table(spark, folder)
     path = job_path(spark, "heat_layer", folder)
     write_json_layer(layer, path + "/layer")
-    write_json_layer(L.layer_center(spark.read.json(path + "/layer")), path + "/center")
+    write_json_layer(L.layer_center(spark.read.schema(layer.schema).json(path + "/layer")), path + "/center")
     return spark.read.schema(layer.schema).json(path + "/layer")
 
 

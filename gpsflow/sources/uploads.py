@@ -29,7 +29,6 @@ from gpsflow.session import path_exists
 MISSING_TOKENS = ["", "NA", "NaN", "nan", "null", "N/A"]
 REQUIRED_FIELDS = ["randomized_id", "lat", "lng", "alt", "spd", "azm"]
 DOUBLE_FIELDS = ["lat", "lng", "alt", "spd", "azm"]
-TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _INT_RE = r"^[+-]?[0-9]+$"
 _DEC_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
@@ -103,8 +102,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     rid = F.when(raw_("randomized_id").rlike(_INT_RE), raw_("randomized_id").try_cast("long"))
     doubles = {n: F.when(raw_(n).rlike(_DEC_RE), raw_(n).try_cast("double")) for n in DOUBLE_FIELDS}
-    ts = F.when(raw_("ts").rlike(_TS_RE),
-                F.try_to_timestamp(raw_("ts"), F.lit(TS_FORMAT)).cast("timestamp_ntz"))
+    # straight to a clock reading: by way of an instant, hours that summer time skips would move
+    ts = F.when(raw_("ts").rlike(_TS_RE), raw_("ts").try_cast("timestamp_ntz"))
     bad_number = F.lit(False)
     for n in DOUBLE_FIELDS:
         bad_number = bad_number | (raw_(n).isNotNull() & doubles[n].isNull())
