@@ -5,13 +5,14 @@ until every file present is processed (``availableNow``), then return the
 table the job maintains.  A job's state has a fixed place for each folder, so a
 rerun takes up where the last one ended.  The incremental queries load the points received
 before a cutoff and then merge the points received since, as a scheduled
-refresh would.
+refresh would; each later run merges what has arrived after the last one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from gpsflow.streaming import points as SP
 from gpsflow.streaming.tables import Ledger, VersionedTable
 
 REFRESH_CUTOFF = dt.datetime(2026, 3, 16)  # points received before it form the first load
+ARRIVED_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,38 +61,48 @@ def streaming_physical_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _refresh_batches(spark: SparkSession, folder: str, cutoff: dt.datetime):
-    pts = read_points(spark, folder)
-    early = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
-    return [("before", pts.where(early)), ("since", pts.where(~early))]
-
+def arrivals(points: DataFrame, ledger: Ledger, cutoff: dt.datetime = REFRESH_CUTOFF) -> Iterator[tuple[str, DataFrame]]:
+    """The points that no batch in ``ledger`` holds yet, as up to two new batches: received before ``cutoff``, and since.
 
-def merge_cell_table(spark: SparkSession, root: str, batches) -> DataFrame:
-    """Upsert each (name, points) batch into the stored cell sums; the cell feature table after all."""
-    ledger = Ledger(spark, root)
-    sums = VersionedTable(spark, root, "cell_sums", I.CELL_SUMS_SCHEMA, ledger)
-    for name, pts in batches:
-        if ledger.has(name):
-            continue
-        sums.write(I.merge_cell_sums(sums.current(), I.cell_sums(with_cells(pts))), name)
+    Points arrive in the order of (received_at, point_id).  A batch is named by the
+    last one in it, so the newest name in the ledger tells how far points have been
+    merged.  The ledger is read again for the second batch.
+    """
+    arrived = F.struct("received_at", "point_id")
+    early = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+    for part in (points.where(early), points.where(~early)):
+        merged = ledger.batches()
+        if merged:
+            at, point_id = merged[-1].rsplit("-", 1)
+            last = F.struct(F.to_timestamp_ntz(F.lit(at), F.lit(ARRIVED_FORMAT)).alias("received_at"), F.lit(int(point_id)).alias("point_id"))
+            part = part.where(arrived > last)
+        end = part.agg(F.max(arrived).alias("last")).select(F.date_format("last.received_at", ARRIVED_FORMAT), "last.point_id").first()
+        if end[1] is not None:
+            yield f"{end[0]}-{end[1]}", part
+
+
+def merge_cell_table(points: DataFrame, root: str) -> DataFrame:
+    """Upsert the points that are new since the last call into the stored cell sums; the cell feature table after it."""
+    ledger = Ledger(points.sparkSession, root)
+    sums = VersionedTable(points.sparkSession, root, "cell_sums", I.CELL_SUMS_SCHEMA, ledger)
+    for name, new in arrivals(points, ledger):
+        sums.write(I.merge_cell_sums(sums.current(), I.cell_sums(with_cells(new))), name)
         ledger.commit(name)
     return I.features_from_sums(sums.current())
 
 
-def refresh_route_table(spark: SparkSession, root: str, batches, order_by: str = "azm") -> DataFrame:
-    """Merge each (name, points) batch into the stored routes and trip endpoints; the routes after all."""
-    job = SP.RouteJob(spark, root, order_by)
-    for name, pts in batches:
-        if job.ledger.has(name):
-            continue
-        job.apply(pts, name)
+def refresh_route_table(points: DataFrame, root: str, order_by: str = "azm") -> DataFrame:
+    """Merge the points that are new since the last call into the stored routes and trip endpoints; the routes after it."""
+    job = SP.RouteJob(points.sparkSession, root, order_by)
+    for name, new in arrivals(points, job.ledger):
+        job.apply(new, name)
         job.ledger.commit(name)
     return job.result()
 
 
 def incremental_cell_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_cell_table(spark, job_path(spark, "cell_table", folder), _refresh_batches(spark, folder, REFRESH_CUTOFF))
+    return merge_cell_table(read_points(spark, folder), job_path(spark, "cell_table_by_arrival", folder))
 
 
 def incremental_route_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh_route_table(spark, job_path(spark, "route_table", folder), _refresh_batches(spark, folder, REFRESH_CUTOFF))
+    return refresh_route_table(read_points(spark, folder), job_path(spark, "route_table_by_arrival", folder))

@@ -7,9 +7,17 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 import brute
 from conftest import read_pandas
+from gpsflow.operators import demand
+from gpsflow.operators.routes import od_matrix
+from gpsflow.operators.trips import with_cells
+from gpsflow.plans import demand as demand_queries
 from gpsflow.plans import streaming as PS
+from gpsflow.plans import tracks
+from gpsflow.sources.tracks import read_points
 from gpsflow.streaming import points as SP
 
 
@@ -68,8 +76,29 @@ def test_window_demand_stream(spark, arriving):
 
 def test_incremental_refresh_rerun_changes_nothing(spark, small_dir):
     root = tempfile.mkdtemp(prefix="gpsflow-refresh-")
-    batches = PS._refresh_batches(spark, small_dir, PS.REFRESH_CUTOFF)
-    first = {tuple(r) for r in PS.refresh_route_table(spark, root, batches).collect()}
-    again = {tuple(r) for r in PS.refresh_route_table(spark, root, batches).collect()}
+    points = read_points(spark, small_dir)
+    first, again = ({tuple(r) for r in PS.refresh_route_table(points, root).collect()} for _ in range(2))
     want = brute.od_matrix(read_pandas(small_dir, "track_points"))
     assert first == again == {(a, b, n) for (a, b), n in want.items()}
+
+
+def test_refresh_takes_in_what_arrived_since_the_last_run(spark, small_dir):
+    points = read_points(spark, small_dir)
+    half = points.where(F.col("point_id") < points.count() // 2)
+    cells, routes = (tempfile.mkdtemp(prefix="gpsflow-refresh-") for _ in range(2))
+    for arrived in (half, points, points):
+        table = {r.h3_index: r for r in PS.merge_cell_table(arrived, cells).collect()}
+        want = {r.h3_index: r for r in demand.cell_features(with_cells(arrived)).collect()}
+        assert table.keys() == want.keys() and all(table[c].demand == want[c].demand for c in want)
+        assert all(table[c][m] == pytest.approx(want[c][m], rel=1e-9) for c in want for m in ("lat", "alt", "azm"))
+        assert {tuple(r) for r in PS.refresh_route_table(arrived, routes).collect()} == {tuple(r) for r in od_matrix(with_cells(arrived)).collect()}
+
+
+def test_registered_streams_and_refreshes_equal_their_batch_queries(spark, small_dir):
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(PS.streaming_od_matrix(spark, small_dir)) == rows(PS.incremental_route_refresh(spark, small_dir)) == rows(tracks.od_matrix(spark, small_dir))
+    assert {r.point_id for r in PS.streaming_sudden_turns(spark, small_dir).collect()} == brute.sudden_turns(read_pandas(small_dir, "track_points"))
+    upserted = PS.incremental_cell_table_upsert(spark, small_dir).select("h3_index", "demand")
+    assert rows(upserted) == rows(demand_queries.cell_features(spark, small_dir).select("h3_index", "demand"))
+    assert PS.streaming_window_demand(spark, small_dir).agg(F.sum("count")).first()[0] == with_cells(read_points(spark, small_dir)).where(
+        "h3_index IS NOT NULL AND ts IS NOT NULL").count()
