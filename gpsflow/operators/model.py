@@ -31,6 +31,8 @@ LEARNING_RATE = 0.001
 EPOCHS = 100
 BETAS = (0.9, 0.999)
 EPS = 1e-8
+#: Cells that one task can train on (48 bytes each), and how many epochs it then runs between two saved states.
+ONE_TASK_CELLS, EPOCHS_A_JOB = 500_000, 50
 LOG_EVERY = 10
 
 
@@ -148,46 +150,68 @@ class DemandModel:
         return cls(np.array(data["weights"]), [tuple(h) for h in data["history"]])
 
 
+def first_state(seed: int) -> dict:
+    """What training starts from; all later states hold the same, as plain lists and numbers."""
+    w = flatten(init_weights(seed)).tolist()
+    return {"epoch": 0, "w": w, "m": [0.0] * len(w), "v": [0.0] * len(w), "history": []}
+
+
+def next_state(state: dict, n: int, sse: float, grad: np.ndarray, lr: float) -> dict:
+    """One Adam step along the mean of ``n`` rows' gradients, whose sum is ``grad``."""
+    (b1, b2), epoch, grad = BETAS, state["epoch"] + 1, grad / n
+    m = b1 * np.array(state["m"]) + (1 - b1) * grad
+    v = b2 * np.array(state["v"]) + (1 - b2) * grad ** 2
+    w = np.array(state["w"]) - lr * (m / (1 - b1 ** epoch)) / (np.sqrt(v / (1 - b2 ** epoch)) + EPS)
+    logged = [[epoch, sse / n]] if epoch % LOG_EVERY == 0 else []
+    return {"epoch": epoch, "w": w.tolist(), "m": m.tolist(), "v": v.tolist(), "history": state["history"] + logged}
+
+
+def epoch_over_all(data: DataFrame, state: dict, lr: float) -> dict:
+    """One epoch with the gradient summed over all partitions of ``data``."""
+    rows = [r for r in data.mapInPandas(_partition_gradients(np.array(state["w"])), GRAD_SCHEMA).collect() if r["n"]]
+    return next_state(state, sum(r["n"] for r in rows), sum(r["sse"] for r in rows), np.sum([r["grad"] for r in rows], axis=0), lr)
+
+
+def epochs_in_one_task(data: DataFrame, state: dict, epochs: int, lr: float) -> dict:
+    """``epochs`` epochs in a single Spark job, for cells that fit into one task."""
+    def run(batches):
+        cells, now = pd.concat(batches).sort_values(CELL), state
+        x, y = cells[MEASURES].to_numpy(float), cells["demand"].to_numpy(float)
+        for _ in range(epochs):
+            sse, grads = loss_and_gradient_sums(unflatten(np.array(now["w"])), x, y)
+            now = next_state(now, len(y), sse, flatten(grads), lr)
+        yield pd.DataFrame({"state": [json.dumps(now)]})
+
+    return json.loads(data.coalesce(1).mapInPandas(run, "state string").first()[0])
+
+
 def fit(spark: SparkSession, train: DataFrame, seed: int = 42, epochs: int = EPOCHS,
         lr: float = LEARNING_RATE, state_dir: str | None = None) -> DemandModel:
     """Fit on ``train`` (h3_index, five features, demand); full batch, Adam, MSE.
 
-    With ``state_dir``, the state is saved after each epoch, and a later call with
-    equal cells, seed and rate resumes from the last finished epoch.
+    Up to ONE_TASK_CELLS cells, one job runs EPOCHS_A_JOB epochs in one task; with
+    more, every epoch is a job over all partitions.  With ``state_dir``, the state
+    is saved after each job, and a later call with equal cells, seed and rate
+    resumes from there.
     """
     data = (train.select(CELL, *[F.col(c).cast("double") for c in MEASURES], F.col("demand").cast("double"))
             .repartition(CELL).sortWithinPartitions(CELL).persist())
     try:
-        if data.limit(1).count() == 0:
+        n = data.count()
+        if n == 0:
             raise ValueError("no training cells: every cell lacks a feature mean")
         if state_dir:
             same = data.agg(F.sum(F.xxhash64(*data.columns).cast("decimal(38,0)"))).first()[0]
             state_file = os.path.join(state_dir, f"{same}-{seed}-{lr}.json")
-        state = json.loads(read_text(spark, state_file)) if state_dir and path_exists(spark, state_file) else None
-        if state is None:
-            w = flatten(init_weights(seed))
-            m = np.zeros_like(w); v = np.zeros_like(w)
-            start, history = 0, []
-        else:
-            w, m, v = (np.array(state[k]) for k in ("w", "m", "v"))
-            start, history = state["epoch"], [tuple(h) for h in state["history"]]
-        b1, b2 = BETAS
-        for epoch in range(start + 1, epochs + 1):
-            rows = data.mapInPandas(_partition_gradients(w), GRAD_SCHEMA).collect()
-            n = sum(r["n"] for r in rows)
-            sse = sum(r["sse"] for r in rows)
-            grad = np.sum([np.array(r["grad"]) for r in rows if r["n"] > 0], axis=0) / n
-            if epoch % LOG_EVERY == 0:
-                history.append((epoch, sse / n))
-            m = b1 * m + (1 - b1) * grad
-            v = b2 * v + (1 - b2) * grad ** 2
-            m_hat = m / (1 - b1 ** epoch)
-            v_hat = v / (1 - b2 ** epoch)
-            w = w - lr * m_hat / (np.sqrt(v_hat) + EPS)
+        state = json.loads(read_text(spark, state_file)) if state_dir and path_exists(spark, state_file) else first_state(seed)
+        while state["epoch"] < epochs:
+            if n <= ONE_TASK_CELLS:
+                state = epochs_in_one_task(data, state, min(EPOCHS_A_JOB, epochs - state["epoch"]), lr)
+            else:
+                state = epoch_over_all(data, state, lr)
             if state_dir:
-                write_text(spark, state_file, json.dumps(
-                    {"epoch": epoch, "w": w.tolist(), "m": m.tolist(), "v": v.tolist(), "history": history}))
-        return DemandModel(w, history)
+                write_text(spark, state_file, json.dumps(state))
+        return DemandModel(np.array(state["w"]), [tuple(h) for h in state["history"]])
     finally:
         data.unpersist()
 

@@ -13,7 +13,7 @@ from gpsflow.operators import features as FE
 from gpsflow.operators import model as M
 from gpsflow.operators import trips as TR
 from gpsflow.session import job_path
-from gpsflow.sources.tracks import MEASURES, read_points, read_points_raw
+from gpsflow.sources.tracks import read_points, read_points_raw
 
 SEED = 42
 
@@ -84,5 +84,3 @@ def holdout_mse(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.when(F.col("is_test"), err)).alias("mse_test"),
     )
 
-
-__all__ = ["MEASURES"]

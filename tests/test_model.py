@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from gpsflow.operators import model as M
+from gpsflow.plans import model as queries
 
 
 def _cells(spark, n=300, seed=3):
@@ -49,7 +50,9 @@ def _adam_in_one_process(x, y, seed, epochs):
     return w
 
 
-def test_distributed_fit_equals_one_process(spark):
+@pytest.mark.parametrize("one_task_cells", [0, 500_000])
+def test_distributed_fit_equals_one_process(spark, monkeypatch, one_task_cells):
+    monkeypatch.setattr(M, "ONE_TASK_CELLS", one_task_cells)
     df, rows = _cells(spark)
     x = np.array([r[1:6] for r in rows])
     y = np.array([r[6] for r in rows], dtype=float)
@@ -74,3 +77,28 @@ def test_scoring_equals_forward(spark):
     want = M.forward(M.unflatten(model.weights), x)
     for r, p in zip(rows, want):
         assert got[r[0]] == pytest.approx(p, rel=1e-12)
+
+
+def test_loss_history(spark):
+    df, rows = _cells(spark, n=80)
+    x, y = np.array([r[1:6] for r in rows]), np.array([r[6] for r in rows], dtype=float)
+    losses = {r.epoch: r.loss for r in M.loss_history(spark, M.fit(spark, df, seed=1, epochs=20)).collect()}
+    # the loss of an epoch is that of the weights it starts with
+    want = {k: M.loss_and_gradient_sums(M.unflatten(_adam_in_one_process(x, y, 1, k - 1)), x, y)[0] / len(y) for k in (10, 20)}
+    assert losses == pytest.approx(want, rel=1e-9)
+
+
+def test_registered_model_queries(spark, small_dir):
+    cells = queries.split_cells(spark, small_dir).toPandas()
+    train = cells[~cells.is_test].sort_values("h3_index")
+    weights = _adam_in_one_process(train[M.MEASURES].to_numpy(float), train.demand.to_numpy(float), queries.SEED, M.EPOCHS)
+    shown = {r.name: np.array(r["values"]) for r in queries.train_demand_model(spark, small_dir).collect()}
+    assert np.allclose(np.concatenate([shown[f"layer{k}.{part}"] for k in (1, 2, 3) for part in ("weight", "bias")]), weights, rtol=1e-6)
+    assert [r.epoch for r in queries.training_loss(spark, small_dir).orderBy("epoch").collect()] == list(range(10, 101, 10))
+    predicted = dict(zip(cells.h3_index, M.forward(M.unflatten(weights), cells[M.MEASURES].to_numpy(float))))
+    got = {r.h3_index: r.predicted_demand for r in queries.predict_demand(spark, small_dir).collect() if r.predicted_demand is not None}
+    assert got == pytest.approx(predicted, rel=1e-5)
+    errors = (cells.h3_index.map(predicted) - cells.demand) ** 2
+    held_out = queries.holdout_mse(spark, small_dir).first()
+    assert (held_out.n_train, held_out.n_test) == ((~cells.is_test).sum(), cells.is_test.sum())
+    assert (held_out.mse_train, held_out.mse_test) == pytest.approx((errors[~cells.is_test].mean(), errors[cells.is_test].mean()), rel=1e-4)
