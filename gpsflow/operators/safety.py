@@ -23,16 +23,15 @@ REASON_TURN = "azimuth_change"
 REASON_RARE = "rare_route"
 
 
-def _real(c: str):
-    return F.nanvl(F.col(c), F.lit(None).cast("double"))
+def _above(c: str, limit: float):
+    """Greater than ``limit``.  NaN counts as the greatest number, so infinity keeps it out, in a form that scans can use."""
+    return (F.col(c) > limit) & (F.col(c) <= float("inf"))
 
 
 def physical_anomalies(points: DataFrame, threshold_speed: float = SPEED_LIMIT,
                        threshold_alt: float = ALTITUDE_LIMIT) -> DataFrame:
     """Rows with spd > threshold_speed or alt > threshold_alt (both strict)."""
-    cond = F.coalesce(_real("spd") > threshold_speed, F.lit(False)) | \
-        F.coalesce(_real("alt") > threshold_alt, F.lit(False))
-    return points.where(cond).withColumn("reason", F.lit(REASON_PHYSICAL))
+    return points.where(_above("spd", threshold_speed) | _above("alt", threshold_alt)).withColumn("reason", F.lit(REASON_PHYSICAL))
 
 
 def turns(points: DataFrame, order_by: str = "azm", circular: bool = False) -> DataFrame:

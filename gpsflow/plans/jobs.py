@@ -26,9 +26,10 @@ from gpsflow.operators.quality import late_arrivals as _late_arrivals
 from gpsflow.operators.quality import point_quality_report as _point_quality_report
 from gpsflow.operators.quality import preview_points as _preview_points
 from gpsflow.operators.quality import trip_summary as _trip_summary
+from gpsflow.plans.tracks import enriched_points
 from gpsflow.session import job_path
 from gpsflow.sources.tracks import (
-    MEASURES, POINT_COLUMNS, read_csv_table, read_points, read_points_raw, write_csv_table, write_json_layer,
+    MEASURES, read_csv_table, read_points, read_points_raw, write_csv_table, write_json_layer,
     write_table,
 )
 
@@ -80,7 +81,7 @@ def demand_forecast_job(spark: SparkSession, folder: str, seed: int = 42) -> Dat
     """The main batch run; returns the scored cell table and writes every product."""
     out = job_path(spark, "demand_forecast_job", folder)
     enriched_path = f"{out}/enriched_tracks"
-    write_table(TR.enrich_tracks(read_points(spark, folder)), enriched_path)
+    write_table(enriched_points(spark, folder), enriched_path)
     enriched = spark.read.parquet(enriched_path)
 
     flows = L.od_flow_layer(R.od_matrix(enriched), 50)
@@ -122,8 +123,6 @@ def exploration_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/density_layer")
 
 
-__all__ = ["POINT_COLUMNS"]
-
 
 def trip_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per trip: rows, located rows, first and last fix time, span in seconds and mean known speed."""

@@ -18,7 +18,7 @@ from gpsflow.operators import trips as TR
 from gpsflow.operators.demand import quantile_thresholds as _quantile_thresholds
 from gpsflow.operators.demand import cell_demand as _cell_demand
 from gpsflow.session import fresh_path, job_path
-from gpsflow.sources.tracks import POINT_COLUMNS, read_points, write_table
+from gpsflow.sources.tracks import POINT_COLUMNS, nan_to_null, read_points, read_points_raw, stored, write_table
 
 
 def _cells(spark, folder, res=9):
@@ -31,8 +31,9 @@ def index_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched points, not yet written."""
-    return TR.enrich_tracks(read_points(spark, folder))
+    """Enriched points, not yet written.  Cells are stored first: both the points and their trips' ends need them."""
+    cells = stored(_cells(spark, folder), "indexed_points")
+    return TR.attach_endpoints(cells, TR.trip_endpoints(cells))
 
 
 def enrich_tracks(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +93,9 @@ def heading_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def physical_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return S.physical_anomalies(read_points(spark, folder)).select(
-        "point_id", "randomized_id", "spd", "alt", "reason")
+    # the rule first, on the columns as stored, so that the scan can skip what is within the limits
+    found = S.physical_anomalies(read_points_raw(spark, folder)).select("point_id", "randomized_id", "spd", "alt", "reason")
+    return nan_to_null(found, ["spd", "alt"])
 
 
 def sudden_turns(spark: SparkSession, folder: str) -> DataFrame:
