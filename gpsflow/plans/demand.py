@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,11 +108,10 @@ def approx_predicted_hot_cells(spark: SparkSession, folder: str) -> DataFrame:
 def cell_demand_multi_resolution(spark: SparkSession, folder: str, resolutions=(7, 8, 9)) -> DataFrame:
     """Point counts per cell at several resolutions, from one scan of the points."""
     points = read_points(spark, folder).select("lat", "lng")
-    parts = [
-        D.cell_demand(TR.with_cells(points, r)).select(F.lit(r).cast("long").alias("res"), "h3_index", "count")
-        for r in resolutions
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    for r in resolutions:
+        points = TR.with_cells(points, r, f"cell_{r}")
+    cells = F.explode(F.array(*[F.struct(F.lit(r).cast("long").alias("res"), F.col(f"cell_{r}").alias("h3_index")) for r in resolutions]))
+    return points.select(cells.alias("cell")).select("cell.*").where("h3_index IS NOT NULL").groupBy("res", "h3_index").agg(F.count("*").alias("count"))
 
 
 def predicted_heat_layer(spark: SparkSession, folder: str) -> DataFrame:

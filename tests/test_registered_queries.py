@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import brute
 from conftest import read_pandas
+from gpsflow.functions import hexgrid_geometry as geo
 from gpsflow.functions.hexgrid import cell_centre
 from gpsflow.operators.safety import physical_anomalies
 from gpsflow.plans import allocation, demand, jobs, model, tracks
@@ -40,7 +41,7 @@ def test_dwell_counts(spark, given):
     # pandas reads ids next to missing ones as doubles
     got = counts(tracks.trip_cell_counts(spark, folder), "randomized_id", "h3_index")
     assert {(float(trip), cell): n for (trip, cell), n in got.items()} == want.to_dict() and len(got) == len(want)
-    assert sorted(r["count"] for r in tracks.top_trip_cells(spark, folder).collect()) == sorted(want.values())[-5:]
+    assert sorted(r["count"] for r in tracks.top_trip_cells(spark, folder).collect()) == sorted(want.tolist())[-5:]
 
 
 def test_routes_and_their_layer(spark, given):
@@ -73,6 +74,15 @@ def test_cells_on_maps(spark, given):
     assert all(any(v == pytest.approx(t) for t in thresholds) for v in (cut, np.quantile(list(brute.od_matrix(points).values()), 0.05)))
 
 
+def test_cells_at_several_resolutions(spark, given):
+    folder, points = given
+    got = demand.cell_demand_multi_resolution(spark, folder).toPandas()
+    ok = points.lat.notna() & points.lng.notna()
+    for res in (7, 8, 9):
+        ids = pd.Series(geo.geo_to_cell_np(points.lat[ok].to_numpy(), points.lng[ok].to_numpy(), res)).map(lambda i: format(int(i), "015x"))
+        assert got[got.res == res].set_index("h3_index")["count"].to_dict() == ids.value_counts().to_dict()
+
+
 def test_observed_allocation(spark, given):
     folder, points = given
     want = brute.cell_demand(points)
