@@ -27,6 +27,8 @@ COMMON = """
 """.split()
 CHAIN_WORDS = 3
 THRESHOLD = 0.8
+#: How often every set is compared with one set per meeting place before all remaining pairs are.
+STARS = 2
 BETWEEN_WORDS = r"[\x00-/:-`{-\x7F]+"
 
 
@@ -60,13 +62,13 @@ def likeness(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(shared, F.size(a) + F.size(b) - shared), F.lit(1.0)).cast("double")
 
 
-def similar_sets(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs (a, b, likeness) of distinct sets in ``sets`` (set_id, signatures) that are at least ``threshold`` alike.
+def meeting_places(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Where similar sets of ``sets`` (set_id, signatures) must meet: rows (spot, part, set_id, length, longer).
 
     Sets are partitioned by their length, so that only neighbouring partitions can
     hold similar ones.  There, two such sets share one of their rarest signatures:
-    of n, the first n - ceil(threshold * n) + 1.  Only sets that meet in one are
-    compared, and not when their lengths alone rule it out.
+    of n, the first n - ceil(threshold * n) + 1.  At each place the longer of the two
+    is a row with ``longer``.  Signatures of a single set are no meeting place.
     """
     spots = sets.select("set_id", F.explode("signatures").alias("spot"))
     rarity = spots.groupBy("spot").agg(F.count("*").alias("n"))
@@ -74,24 +76,52 @@ def similar_sets(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     length = F.size("ranked")
     first = F.slice("ranked", F.lit(1), (length - F.ceil(length * threshold - 1e-9) + 1).cast("int"))
     part = F.floor(F.log(length.cast("double")) / F.lit(-log(threshold)) + 1e-9)
-    keys = ranked.select("set_id", length.alias("length"), part.alias("part"), F.explode(first).alias("key")).select(
-        "set_id", "length", "part", F.col("key.spot").alias("spot"))
-    short = keys.select(F.col("set_id").alias("a"), F.col("length").alias("length_a"), "spot",
-                        F.explode(F.array("part", F.col("part") + 1)).alias("part"))
-    long = keys.select(F.col("set_id").alias("b"), F.col("length").alias("length_b"), "spot", "part")
-    fits = (F.col("length_a") >= F.col("length_b") * threshold - 1e-9) & (
-        (F.col("length_a") < F.col("length_b")) | ((F.col("length_a") == F.col("length_b")) & (F.col("a") < F.col("b"))))
-    met = short.join(long, ["spot", "part"]).where(fits).select("a", "b").distinct()
+    keys = ranked.select("set_id", length.alias("length"), part.alias("own"), F.explode(F.filter(first, lambda k: k["n"] > 1)).alias("key"))
+    return keys.select("set_id", "length", F.col("key.spot").alias("spot"), "own", F.explode(F.array("own", F.col("own") + 1)).alias("part")).select(
+        "spot", "part", "set_id", "length", (F.col("own") == F.col("part")).alias("longer"))
+
+
+def alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (a, b) of sets that are at least ``threshold`` alike."""
     a, b = (sets.select(F.col("set_id").alias(k), F.col("signatures").alias(f"of_{k}")) for k in "ab")
-    return met.join(a, "a").join(b, "b").select("a", "b", likeness(F.col("of_a"), F.col("of_b")).alias("likeness")).where(
-        F.col("likeness") >= threshold - 1e-9)
+    return pairs.join(a, "a").join(b, "b").where(likeness(F.col("of_a"), F.col("of_b")) >= threshold - 1e-9).select("a", "b")
+
+
+def similar_groups(sets: DataFrame, threshold: float = THRESHOLD, stars: int = STARS) -> DataFrame:
+    """Rows (node, root): which of ``sets`` (set_id, signatures) are connected by pairs at least ``threshold`` alike.
+
+    In a large group of near copies nearly all pairs are alike, and a few of them
+    connect it as well as all.  So every set is first compared with one other per
+    meeting place, ``stars`` times, each time with another one.  Only then are all
+    pairs compared that meet and are still in different groups.
+    """
+    places, fits = stored(meeting_places(sets, threshold), "meeting_places"), lambda a, b: F.least(a, b) >= F.greatest(a, b) * threshold - 1e-9
+    at, roots, links = ["spot", "part"], None, None
+    pair = [F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")]
+    for star in range(stars + 1):
+        if roots is None:
+            open_places = places.withColumn("root", F.col("set_id"))
+        else:
+            placed = places.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+            divided = placed.groupBy(*at).agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select(*at)
+            open_places = stored(placed.join(divided, at), "open_places")
+        others = open_places.where("longer").select(*at, F.col("set_id").alias("other"), F.col("length").alias("other_length"), F.col("root").alias("other_root"))
+        if star < stars:
+            one = F.struct(F.xxhash64("other", F.lit(star)).alias("draw"), "other", "other_length", "other_root")
+            others = others.groupBy(*at).agg(F.min(one).alias("one")).select(*at, "one.*").drop("draw")
+        apart = (F.col("root") != F.col("other_root")) & fits(F.col("length"), F.col("other_length"))
+        met = open_places.alias("p").join(others.alias("o"), [F.col(f"p.{c}") == F.col(f"o.{c}") for c in at] + [apart])
+        found = stored(alike(met.select(*pair).distinct(), sets, threshold), "similar_sets")
+        links = found if links is None else links.union(found)
+        roots = stored(components(links), "spot_roots")
+    return roots
 
 
 def component_ids(marks: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """For every ``set_id`` in ``marks`` (doc_id, set_id, signatures) its ``component_id``: the smallest doc_id reachable over similar sets."""
     sets = marks.groupBy("set_id").agg(F.first("signatures").alias("signatures"), F.min("doc_id").alias("least"))
     sets = stored(sets, "spot_sets")
-    roots = stored(components(similar_sets(sets.select("set_id", "signatures"), threshold).select("a", "b")), "spot_roots")
+    roots = similar_groups(sets.select("set_id", "signatures"), threshold)
     placed = sets.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "least", F.coalesce("root", "set_id").alias("root"))
     names = placed.groupBy("root").agg(F.min("least").alias("component_id"))
