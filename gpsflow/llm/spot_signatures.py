@@ -63,12 +63,13 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def meeting_places(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Where similar sets of ``sets`` (set_id, signatures) must meet: rows (spot, part, set_id, length, longer).
+    """Where similar sets of ``sets`` (set_id, signatures) must meet: rows (spot, part, set_id, length, rest, longer).
 
     Sets are partitioned by their length, so that only neighbouring partitions can
     hold similar ones.  There, two such sets share one of their rarest signatures:
     of n, the first n - ceil(threshold * n) + 1.  At each place the longer of the two
-    is a row with ``longer``.  Signatures of a single set are no meeting place.
+    is a row with ``longer``.  ``rest`` is how many of a set's signatures are as common
+    as the place's or more so.  Signatures of a single set are no meeting place.
     """
     spots = sets.select("set_id", F.explode("signatures").alias("spot"))
     rarity = spots.groupBy("spot").agg(F.count("*").alias("n"))
@@ -76,9 +77,9 @@ def meeting_places(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     length = F.size("ranked")
     first = F.slice("ranked", F.lit(1), (length - F.ceil(length * threshold - 1e-9) + 1).cast("int"))
     part = F.floor(F.log(length.cast("double")) / F.lit(-log(threshold)) + 1e-9)
-    keys = ranked.select("set_id", length.alias("length"), part.alias("own"), F.explode(F.filter(first, lambda k: k["n"] > 1)).alias("key"))
-    return keys.select("set_id", "length", F.col("key.spot").alias("spot"), "own", F.explode(F.array("own", F.col("own") + 1)).alias("part")).select(
-        "spot", "part", "set_id", "length", (F.col("own") == F.col("part")).alias("longer"))
+    keys = ranked.select("set_id", length.alias("length"), part.alias("own"), F.posexplode(first).alias("place", "key"))
+    return keys.where("key.n > 1").select("set_id", "length", (F.col("length") - F.col("place")).alias("rest"), F.col("key.spot").alias("spot"), "own", F.explode(F.array("own", F.col("own") + 1)).alias("part")).select(
+        "spot", "part", "set_id", "length", "rest", (F.col("own") == F.col("part")).alias("longer"))
 
 
 def alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -95,8 +96,11 @@ def similar_groups(sets: DataFrame, threshold: float = THRESHOLD, stars: int = S
     meeting place, ``stars`` times, each time with another one.  Only then are all
     pairs compared that meet and are still in different groups.
     """
-    places, fits = stored(meeting_places(sets, threshold), "meeting_places"), lambda a, b: F.least(a, b) >= F.greatest(a, b) * threshold - 1e-9
+    places = stored(meeting_places(sets, threshold), "meeting_places")
     at, roots, links = ["spot", "part"], None, None
+    # where two similar sets first meet, the rest of both must still hold all that they need to share
+    shared = (F.col("length") + F.col("other_length")) * (threshold / (1 + threshold))
+    fits = F.least("rest", "other_rest") >= shared - 1e-9
     pair = [F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")]
     for star in range(stars + 1):
         if roots is None:
@@ -105,12 +109,11 @@ def similar_groups(sets: DataFrame, threshold: float = THRESHOLD, stars: int = S
             placed = places.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
             divided = placed.groupBy(*at).agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select(*at)
             open_places = stored(placed.join(divided, at), "open_places")
-        others = open_places.where("longer").select(*at, F.col("set_id").alias("other"), F.col("length").alias("other_length"), F.col("root").alias("other_root"))
+        others = open_places.where("longer").select(*at, F.col("set_id").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("length", "rest", "root")))
         if star < stars:
-            one = F.struct(F.xxhash64("other", F.lit(star)).alias("draw"), "other", "other_length", "other_root")
+            one = F.struct(F.xxhash64("other", F.lit(star)).alias("draw"), "other", "other_length", "other_rest", "other_root")
             others = others.groupBy(*at).agg(F.min(one).alias("one")).select(*at, "one.*").drop("draw")
-        apart = (F.col("root") != F.col("other_root")) & fits(F.col("length"), F.col("other_length"))
-        met = open_places.alias("p").join(others.alias("o"), [F.col(f"p.{c}") == F.col(f"o.{c}") for c in at] + [apart])
+        met = open_places.alias("p").join(others.alias("o"), [F.col(f"p.{c}") == F.col(f"o.{c}") for c in at] + [F.col("root") != F.col("other_root"), fits])
         found = stored(alike(met.select(*pair).distinct(), sets, threshold), "similar_sets")
         links = found if links is None else links.union(found)
         roots = stored(components(links), "spot_roots")
