@@ -21,6 +21,10 @@ DIGITS = "0123456789"
 FIRST_DIGITS = "23456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 ALPHABETS = (DIGITS, LOWER, LOWER.upper())
+#: Code points of Latin letters with marks, Greek and Cyrillic: scripts that part words by spaces, so that a name's start can be told.
+OTHER_LETTERS = [(0xC0, 0x2AF), (0x370, 0x3FF), (0x400, 0x52F)]
+NAME_ALPHABETS = (*ALPHABETS, *("".join(chr(c) for c in range(a, b + 1) if case(chr(c))) for a, b in OTHER_LETTERS for case in (str.islower, str.isupper)))
+NAME_LETTER = "A-Za-z0-9" + "".join(f"{chr(a)}-{chr(b)}" for a, b in OTHER_LETTERS)
 OCTETS = [str(n) for n in range(256)]
 #: Areas, groups and serials that a social security number can have.
 SSN_PARTS = ([f"{n:03d}" for n in range(1, 900) if n != 666], [f"{n:02d}" for n in range(1, 100)], [f"{n:04d}" for n in range(1, 10_000)])
@@ -38,7 +42,7 @@ PHONES = [
 #: Where a value may stand, by kind.  Values of the first kind that fits count.
 PATTERNS = {
     "secret": r"(?i:\b(?:password|passwd|token|secret|api[_-]?key)\s*[=:]\s*[\"']?)(?P<secret_value>[A-Za-z0-9_\-]{8,})",
-    "email": r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,}",
+    "email": rf"(?<![{NAME_LETTER}_.+%-])[{NAME_LETTER}][{NAME_LETTER}_.+%-]{{0,63}}" r"@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,}",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "phone": "|".join(PHONES),
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w)",
@@ -101,6 +105,12 @@ def iban_rest(text: str) -> int:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97
 
 
+def whole_iban(text: str) -> str:
+    """The longest beginning of ``text``, cut between its groups, that is a valid IBAN; ``text`` itself if there is none."""
+    beginnings = [text[:m.start()] for m in re.finditer(" |$", text)]
+    return next((b for b in reversed(beginnings) if len(b) > 14 and iban_rest(b.replace(" ", "")) == 1), text)
+
+
 def refill(text: str, digits: str) -> str:
     """``text`` with its letters and digits replaced in order by those of ``digits``."""
     rest = iter(digits)
@@ -155,7 +165,7 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         return None
     if kind == "email":
         name, at, domain = value.partition("@")
-        return permute_text(name, key, kind) + at + domain
+        return permute_text(name, key, kind, classes=NAME_ALPHABETS) + at + domain
     return permute_text(value, key, kind)
 
 
@@ -168,6 +178,8 @@ def replace_values(text: str | None, key: bytes) -> tuple[str | None, list[dict]
     while m := VALUES.search(text, at):
         kind = next(k for k in PATTERNS if m[k] is not None)
         start, end = m.span("secret_value" if kind == "secret" else kind)
+        if kind == "iban":  # a word in capitals may follow it
+            end = start + len(whole_iban(text[start:end]))
         new = pseudonym(kind, text[start:end], key)
         at = max(end, m.start() + 1) if new is not None else m.start() + 1
         if new is None:

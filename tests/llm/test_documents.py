@@ -257,3 +257,19 @@ def test_compared_versions_have_their_group(spark, small_dir):
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in spot_signatures.compare_versions(texts).collect()}
     assert got == {r.doc_id: (r.fingerprint, r.component_id) for r in spot_signatures.similar_documents(docs).collect()}
     assert len({group for _, group in got.values()}) < len(got) == docs.count()
+
+
+@pytest.mark.parametrize("iban", ["ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "NO9386011117947", "FR1420041010050500013M02606"])
+@pytest.mark.parametrize("after", ["", " BIC", " COBADEFF", " IST DAS KONTO", ", dann", " 12"])
+def test_account_numbers_before_a_word_are_replaced_whole(iban, after):
+    # published sample numbers, in made-up sentences
+    new, found = pseudonyms.replace_values(f"Konto {iban}{after}", b"key")
+    assert [f["kind"] for f in found] == ["iban"] and new.startswith("Konto ") and new.endswith(after) and len(new) == len(f"Konto {iban}{after}")
+    assert iban not in new and pseudonyms.iban_rest(new[6:6 + len(iban)].replace(" ", "")) == 1
+
+
+@pytest.mark.parametrize("name", ["m\u00fcller", "jos\u00e9.garc\u00eda", "\u0438\u0432\u0430\u043d", "\u00d8rsted", "anna_b"])
+def test_mail_names_with_any_letters_are_replaced_whole(name):
+    new, found = pseudonyms.replace_values(f"\u00ab{name}@web.de\u00bb", b"key")
+    assert [(f["kind"], f["start"]) for f in found] == [("email", 1)] and new[0] == "\u00ab" and new.endswith("@web.de\u00bb")
+    assert len(new) == len(name) + 9 and sum(a == b for a, b in zip(new[1:], name) if a.isalpha()) <= len(name) // 3
