@@ -50,4 +50,16 @@ def test_quality_on_held_out_documents(spark, folder, odd_docs):
     labels = table(spark, folder, "labels")
     scored = quality.document_quality(spark, folder).join(labels, "doc_id").where("held_out")
     assert scored.agg(F.avg((F.col("keep") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.9
+    # without a label in the calibration fold
+    few = labels.where(quality.fold("doc_id") != quality.CALIBRATION)
+    assert quality.score_quality(table(spark, folder, "documents"), few).select("score").distinct().count() == 1
     assert quality.score_quality(odd_docs, labels.limit(0)).where("keep AND score = 1").count() == odd_docs.count()
+
+
+def test_both_views_teach_each_other(spark, folder, odd_docs, caplog):
+    labels = table(spark, folder, "labels")
+    with caplog.at_level("INFO", logger=quality.__name__):
+        scored = quality.score_quality(table(spark, folder, "documents").unionByName(odd_docs.select("doc_id", "text", "lang", "source", "n_chars")), labels)
+    rounds = caplog.records[0].args[0] if isinstance(caplog.records[0].args, tuple) else caplog.records[0].args
+    assert len(rounds) == quality.ROUNDS and all(n > 10 for r in rounds for n in (r["text"], r["metadata"]))
+    assert scored.where("score BETWEEN 0 AND 1").count() == 1000 + odd_docs.count()
