@@ -130,7 +130,8 @@ def best_matches(vectors: DataFrame, asks: Column, size: int, n: int = MATCHES,
     reaches = lambda parts, cutoffs: parts * n_lists >= cutoffs
     bounded = facing.join(cutoffs, (F.col("node") == F.col("query")) & F.col("asks"), "left").withColumn("cutoff", F.coalesce("cutoff", none))
     pairs = stored(per_list(bounded, size, n_lists, reaches).select("query", "candidate").distinct(), "sufficient_pairs")
-    entries = whole_scores(pairs, facing, size).join(nodes.select(F.col("node").alias("candidate"), "ids"), "candidate").select(
+    reached = whole_scores(pairs, facing, size).join(cutoffs, "query", "left").where(F.col("score") >= F.coalesce("cutoff", none))
+    entries = reached.join(nodes.select(F.col("node").alias("candidate"), "ids"), "candidate").select(
         "query", "score", F.explode("ids").alias("vec_id"))
     best = first_rows(entries, ["query"], [F.desc("score"), F.col("vec_id")], n + 1).groupBy("query").agg(
         F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("below"), "vec_id"))).alias("best"))
