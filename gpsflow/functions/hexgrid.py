@@ -268,6 +268,13 @@ def cell_resolution(h: Column) -> Column:
     return F.shiftright(cell_id_from_string(h), 52).bitwiseAND(15).cast("int")
 
 
+def cell_parent(h: Column, res: int) -> Column:
+    """The cell one resolution coarser that a cell of resolution ``res`` belongs to: its last digit becomes unused."""
+    unused = 7 << 3 * (geo.MAX_RES - res)
+    coarser = cell_id_from_string(h) - F.lit(1 << 52)
+    return F.lower(F.hex(coarser.bitwiseOR(F.lit(unused))))
+
+
 # --------------------------------------------------------------------------
 # Point -> cell, Arrow-batched
 # --------------------------------------------------------------------------
