@@ -32,7 +32,7 @@ def longer_than(start: Column, end: Column, minutes: int) -> Column:
 
 
 def with_runs(fixes: DataFrame, breaks: Callable[[Column, Column], Column], compare=()) -> DataFrame:
-    """Fixes with ``run``, the point_id of the first fix of their run, and ``next_ts``, the time of the id's next fix.
+    """Fixes with ``run`` (the point_id of the first fix of their run), ``run_no`` (the id's runs so far) and ``next_ts`` (of its next fix).
 
     Within an id, fixes go by ts, then point_id.  A run begins at the first one
     and wherever ``breaks(before, here)`` holds for two neighbours, given as
@@ -45,28 +45,32 @@ def with_runs(fixes: DataFrame, breaks: Callable[[Column, Column], Column], comp
     rows = (fixes.withColumns({"_minute": minute, "_here": F.struct("ts", "point_id", *compare)})
             .withColumns({"_before": F.lag("_here").over(inside), "_next": F.lead("ts").over(inside)}))
     begins = F.when(F.col("_before").isNotNull() & breaks(F.col("_before"), F.col("_here")), F.col("point_id"))
+    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
     rows = (rows.withColumn("_begins", begins)
-            .withColumn("_run", F.last("_begins", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0))))
+            .withColumns({"_run": F.last("_begins", ignorenulls=True).over(so_far), "_no": F.count("_begins").over(so_far)}))
 
     along = Window.partitionBy(TRIP).orderBy("_minute")
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     minutes = (rows.groupBy(TRIP, "_minute")
-               .agg(F.min("_here").alias("first"), F.max(F.struct("_here", "_run")).alias("last"))
+               .agg(F.min("_here").alias("first"), F.max(F.struct("_here", "_run", "_no")).alias("last"))
                .withColumn("before", F.lag("last._here").over(along)))
     first_begins = F.when(F.col("before").isNull() | breaks(F.col("before"), F.col("first")), F.col("first.point_id"))
+    begun = F.col("begun").isNotNull().cast("long")
     carried = (minutes.withColumn("begun", first_begins)
-               .withColumn("at_end", F.coalesce("last._run", "begun"))
+               .withColumns({"at_end": F.coalesce("last._run", "begun"), "runs": F.col("last._no") + begun})
                .select(TRIP, "_minute", F.coalesce("begun", F.last("at_end", ignorenulls=True).over(earlier)).alias("_carried"),
+                       (F.coalesce(F.sum("runs").over(earlier), F.lit(0)) + begun).alias("_runs"),
                        F.lead("first.ts").over(along).alias("_following")))
     return rows.join(carried, [TRIP, "_minute"]).select(
-        *fixes.columns, F.coalesce("_run", "_carried").alias("run"), F.coalesce("_next", "_following").alias("next_ts"))
+        *fixes.columns, F.coalesce("_run", "_carried").alias("run"), (F.col("_no") + F.col("_runs")).alias("run_no"),
+        F.coalesce("_next", "_following").alias("next_ts"))
 
 
 def with_rides(fixes: DataFrame, silence: int = SILENCE_MINUTES) -> DataFrame:
     """Fixes that have an id and a time, with ``ride_id``: a new ride begins after more than ``silence`` minutes without a fix."""
     known = fixes.where(F.col(TRIP).isNotNull() & F.col("ts").isNotNull())
     return (with_runs(known, lambda before, here: longer_than(before["ts"], here["ts"], silence))
-            .withColumnRenamed("run", "ride_id").drop("next_ts"))
+            .withColumnRenamed("run", "ride_id").drop("run_no", "next_ts"))
 
 
 def rides(fixes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gpsflow.operators import allocation as A
 from gpsflow.operators import cleaning as C
+from gpsflow.operators import paths as P
 from gpsflow.operators import rides as R
 from gpsflow.operators import trips as TR
 from gpsflow.session import job_path
@@ -27,6 +28,11 @@ def split_rides(spark: SparkSession, folder: str) -> DataFrame:
         "ride_id", "randomized_id", "fixes", "started_at", "ended_at", "start_h3_index", "end_h3_index")
 
 
+def frequent_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ways that many rides share, as cells in driving order."""
+    return P.frequent_paths(stored(R.with_rides(clean_cells(spark, folder)), "ride_fixes"))
+
+
 def trip_stops(spark: SparkSession, folder: str) -> DataFrame:
     return R.trip_stops(clean_cells(spark, folder))
 

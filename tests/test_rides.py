@@ -13,6 +13,7 @@ import brute
 from conftest import read_pandas
 from gpsflow.functions import hexgrid_geometry as geo
 from gpsflow.functions.hexgrid import cell_centre, cell_parent
+from gpsflow.operators.paths import frequent_paths
 from gpsflow.operators.rides import rides, trip_stops, with_rides
 from gpsflow.plans import allocation, rides as plans, tracks
 from gpsflow.session import job_path
@@ -53,6 +54,37 @@ def test_rides_end_at_long_silences(spark, given):
     assert written.count() == sum(r.fixes for r in got)
 
 
+def test_frequent_paths(spark, given):
+    folder, fixes = given
+    paths = []
+    for _, rows in by_id(fixes):
+        for before, row in zip([None, *rows], rows):
+            if before is None or row.ts - before.ts > SILENCE:
+                paths.append([row.h3])
+            elif row.h3 != before.h3:
+                paths[-1].append(row.h3)
+    enough, want, length = max(2, len(paths) / 1000), {}, 2
+    while True:
+        shared = Counter(s for p in paths for s in {tuple(p[i:i + length]) for i in range(len(p) - length + 1)})
+        shared = {s: n for s, n in shared.items() if n >= enough}
+        parts = {part for s in shared for part in (s[1:], s[:-1])}
+        want = {s: n for s, n in want.items() if s not in parts} | shared
+        if not shared:
+            break
+        length += 1
+    got = plans.frequent_paths(spark, folder).collect()
+    assert {(r.path, r.cells): r.rides for r in got} == {(" ".join(s), len(s)): n for s, n in want.items()} and len(got) == len(want)
+
+
+def test_paths_count_a_ride_once_and_keep_directions_apart(spark):
+    start = dt.datetime(2026, 3, 2)
+    driven = {1: "abcabc", 2: "aabbc", 3: "cba", 4: "d"}
+    rows = [(100 * trip + k, trip, start + dt.timedelta(seconds=k), c, 100 * trip) for trip, cells in driven.items() for k, c in enumerate(cells)]
+    fixes = spark.createDataFrame(rows, "point_id long, randomized_id long, ts timestamp_ntz, h3_index string, ride_id long")
+    assert [tuple(r) for r in frequent_paths(fixes).collect()] == [("a b c", 3, 2)]
+    assert frequent_paths(fixes.limit(0)).count() == 0
+
+
 def test_stops(spark, given):
     folder, fixes = given
     want = set()
