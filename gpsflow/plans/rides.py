@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gpsflow.operators import allocation as A
 from gpsflow.operators import cleaning as C
 from gpsflow.operators import paths as P
+from gpsflow.operators import ride_time as RT
 from gpsflow.operators import rides as R
 from gpsflow.operators import trips as TR
 from gpsflow.session import job_path
@@ -33,6 +34,16 @@ def frequent_paths(spark: SparkSession, folder: str) -> DataFrame:
     return P.frequent_paths(stored(R.with_rides(clean_cells(spark, folder)), "ride_fixes"))
 
 
+def ride_time_forecast(spark: SparkSession, folder: str, learn_until: str = "2026-03-23 00:00:00") -> DataFrame:
+    """Learn from the rides that ended before ``learn_until``, save the model and predict the rides that started later."""
+    rides = stored(RT.described(split_rides(spark, folder)), "described_rides")
+    cut = F.lit(learn_until).cast("timestamp_ntz")
+    path = job_path(spark, "ride_time_model", folder)
+    write_table(RT.fit_ride_times(rides.where(F.col("ended_at") < cut)), path)
+    return RT.predict_ride_times(rides.where(F.col("started_at") >= cut), spark.read.parquet(path)).select(
+        "ride_id", "start_h3_index", "end_h3_index", "started_at", "seconds", "predicted_seconds")
+
+
 def trip_stops(spark: SparkSession, folder: str) -> DataFrame:
     return R.trip_stops(clean_cells(spark, folder))
 

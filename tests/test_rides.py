@@ -85,6 +85,25 @@ def test_paths_count_a_ride_once_and_keep_directions_apart(spark):
     assert frequent_paths(fixes.limit(0)).count() == 0
 
 
+def test_ride_times_are_no_worse_than_the_median(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    got = plans.ride_time_forecast(spark, folder).toPandas()
+    driven = rides(spark.read.parquet(job_path(spark, "ride_fixes", folder))).where("start_h3_index != end_h3_index").toPandas()
+    cut = pd.Timestamp("2026-03-23")
+    assert sorted(got.ride_id) == sorted(driven.ride_id[driven.started_at >= cut]) and len(got) >= 200
+    learned = driven[driven.ended_at < cut]
+    median = ((learned.ended_at - learned.started_at) / pd.Timedelta(seconds=1)).median()
+    assert np.isfinite(got.predicted_seconds).all() and (got.predicted_seconds >= 0).all() and len(learned) >= 500
+    error, plain = (got.predicted_seconds - got.seconds).abs().mean(), (median - got.seconds).abs().mean()
+    assert error <= plain
+
+
+def test_ride_times_without_rides_to_learn_from(spark, small_dir):
+    early = plans.ride_time_forecast(spark, small_dir, "2026-01-01 00:00:00").collect()
+    assert early and all(r.predicted_seconds is None for r in early)
+    assert plans.ride_time_forecast(spark, small_dir, "2027-01-01 00:00:00").count() == 0
+
+
 def test_stops(spark, given):
     folder, fixes = given
     want = set()
