@@ -22,10 +22,12 @@ from gpsflow.operators.trips import with_cells
 from gpsflow.session import job_path
 from gpsflow.sources.tracks import read_points, table_path
 from gpsflow.streaming import points as SP
+from gpsflow.streaming.silences import SILENCE_SCHEMA, start_trip_silences
 from gpsflow.streaming.tables import Ledger, VersionedTable
 
 REFRESH_CUTOFF = dt.datetime(2026, 3, 16)  # points received before it form the first load
 ARRIVED_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
+UPLOADED = "upload-"
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,17 +63,26 @@ def streaming_physical_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def trip_end_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every silence of a trip so far; its driver counts as free from then on."""
+    root = job_path(spark, "trip_end_events", folder)
+    out = os.path.join(root, "silences")
+    start_trip_silences(_stream(spark, folder), out, os.path.join(root, "_checkpoint"), available_now=True).awaitTermination()
+    return spark.read.schema(SILENCE_SCHEMA).parquet(out)
+
+
 def arrivals(points: DataFrame, ledger: Ledger, cutoff: dt.datetime = REFRESH_CUTOFF) -> Iterator[tuple[str, DataFrame]]:
     """The points that no batch in ``ledger`` holds yet, as up to two new batches: received before ``cutoff``, and since.
 
     Points arrive in the order of (received_at, point_id).  A batch is named by the
     last one in it, so the newest name in the ledger tells how far points have been
-    merged.  The ledger is read again for the second batch.
+    merged.  The ledger is read again for the second batch.  Batches of uploaded
+    files in it, named by :data:`UPLOADED`, do not count.
     """
     arrived = F.struct("received_at", "point_id")
     early = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
     for part in (points.where(early), points.where(~early)):
-        merged = ledger.batches()
+        merged = [name for name in ledger.batches() if not name.startswith(UPLOADED)]
         if merged:
             at, point_id = merged[-1].rsplit("-", 1)
             last = F.struct(F.to_timestamp_ntz(F.lit(at), F.lit(ARRIVED_FORMAT)).alias("received_at"), F.lit(int(point_id)).alias("point_id"))

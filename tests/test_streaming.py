@@ -19,6 +19,7 @@ from gpsflow.plans import streaming as PS
 from gpsflow.plans import tracks
 from gpsflow.sources.tracks import read_points
 from gpsflow.streaming import points as SP
+from gpsflow.streaming.silences import SILENCE_SCHEMA, start_trip_silences
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,62 @@ def test_registered_streams_and_refreshes_equal_their_batch_queries(spark, small
     assert rows(upserted) == rows(demand_queries.cell_features(spark, small_dir).select("h3_index", "demand"))
     assert PS.streaming_window_demand(spark, small_dir).agg(F.sum("count")).first()[0] == with_cells(read_points(spark, small_dir)).where(
         "h3_index IS NOT NULL AND ts IS NOT NULL").count()
+
+
+def silences(points):
+    """Plain version: walk through the fixes in order of arrival, with the clock at each."""
+    open_trips, found = {}, set()
+    for p in points.sort_values(["received_at", "point_id"]).itertuples():
+        for trip in [t for t, (last, _) in open_trips.items() if p.received_at - last.received_at > pd.Timedelta(minutes=10)]:
+            last, fixes = open_trips.pop(trip)
+            found.add((last.point_id, trip, last.received_at, last.h3, fixes))
+        if pd.notna(p.randomized_id):
+            open_trips[p.randomized_id] = (p, open_trips.get(p.randomized_id, (p, 0))[1] + 1)
+    return found
+
+
+def _signals(spark, folder, root, **options):
+    start_trip_silences(SP.point_stream(spark, folder, **options), f"{root}/out", f"{root}/_checkpoint", available_now=True).awaitTermination()
+    rows = spark.read.schema(SILENCE_SCHEMA).parquet(f"{root}/out").collect()
+    assert len({r.last_point_id for r in rows}) == len(rows)
+    return {tuple(r) for r in rows}
+
+
+def _exact_ids(path):
+    table = pq.read_table(path)
+    points = table.to_pandas()
+    points["randomized_id"] = pd.array(table["randomized_id"].to_pylist(), dtype="Int64")
+    return points.assign(h3=brute.cells(brute.clean(points)))
+
+
+def test_trip_silences_in_any_batches(spark, arriving, small_dir, odd_dir, tmp_path):
+    _, parts, _ = arriving
+    folder = str(tmp_path / "points")
+    os.mkdir(folder)
+    _land(folder, parts, 2)
+    early = _signals(spark, folder, tmp_path / "parts", files_per_trigger=1)
+    _land(folder, parts, 4)
+    points = _exact_ids(os.path.join(small_dir, "track_points.parquet"))
+    want = silences(points)
+    half = silences(points.sort_values(["received_at", "point_id"])[:len(points) // 2])
+    assert early == half and half < want
+    assert _signals(spark, folder, tmp_path / "parts", files_per_trigger=1) == want
+    assert {tuple(r) for r in PS.trip_end_events(spark, small_dir).collect()} == want
+    odd = silences(_exact_ids(os.path.join(odd_dir, "track_points.parquet")))
+    assert {tuple(r) for r in PS.trip_end_events(spark, odd_dir).collect()} == odd
+
+
+def test_trip_is_silent_just_after_ten_minutes(spark, tmp_path):
+    start = pd.Timestamp("2026-03-02 08:00:00.000123")
+
+    def land(name, rows):
+        ids, trips, times = zip(*rows)
+        frame = pd.DataFrame({"point_id": ids, "randomized_id": pd.array(trips, dtype="Int64"), "received_at": times})
+        frame.astype({"received_at": "datetime64[us]"}).to_parquet(tmp_path / "points" / name)
+
+    os.mkdir(tmp_path / "points")
+    due = start + pd.Timedelta(minutes=10)
+    land("a.parquet", [(1, 2**62 + 1, start), (2, 2**62 + 1, start), (3, None, due)])
+    assert _signals(spark, str(tmp_path / "points"), tmp_path) == set()
+    land("b.parquet", [(4, None, due + pd.Timedelta(milliseconds=1))])
+    assert _signals(spark, str(tmp_path / "points"), tmp_path) == {(2, 2**62 + 1, start, None, 2)}
