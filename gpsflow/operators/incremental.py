@@ -73,9 +73,10 @@ def merge_cell_sums(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def features_from_sums(sums: DataFrame) -> DataFrame:
-    """The cell feature table (means, demand) from stored sums."""
+    """The cell feature table (means, demand, then any further columns) from stored sums."""
+    more = [c for c in sums.columns if c not in CELL_SUMS_SCHEMA.names]
     return sums.select(CELL, *[(F.col(f"{c}_sum") / F.col(f"{c}_n")).alias(c) for c in MEASURES],
-                       F.col("demand").cast("long").alias("demand"))
+                       F.col("demand").cast("long").alias("demand"), *more)
 
 
 def trip_state(cells: DataFrame, order_by: str = "azm") -> DataFrame:

@@ -77,6 +77,16 @@ def allocate_cells(spark: SparkSession, scored: DataFrame, total_drivers=100, mi
     return alloc.select("h3_index", "predicted_demand", "driver_allocation")
 
 
+def fit_cells(spark: SparkSession, features: DataFrame, out: str, seed: int = 42) -> M.DemandModel:
+    """Fit the demand model on the training share of a cell table; writes the model and its loss under ``out``."""
+    complete = FE.complete_cells(features)
+    split = complete.join(FE.train_test_split(complete, seed=seed), "h3_index")
+    model = M.fit(spark, split.where(~F.col("is_test")), seed=seed, state_dir=f"{out}/training_state")
+    model.save(spark, f"{out}/model.json")
+    M.loss_history(spark, model).write.mode("overwrite").parquet(f"{out}/training_loss")
+    return model
+
+
 def demand_forecast_job(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """The main batch run; returns the scored cell table and writes every product."""
     out = job_path(spark, "demand_forecast_job", folder)
@@ -90,11 +100,7 @@ def demand_forecast_job(spark: SparkSession, folder: str, seed: int = 42) -> Dat
     features = D.cell_features(enriched)
     write_table(features, f"{out}/cell_features")
     features = spark.read.parquet(f"{out}/cell_features")
-    complete = FE.complete_cells(features)
-    split = complete.join(FE.train_test_split(complete, seed=seed), "h3_index")
-    model = M.fit(spark, split.where(~F.col("is_test")), seed=seed, state_dir=f"{out}/training_state")
-    model.save(spark, f"{out}/model.json")
-    M.loss_history(spark, model).write.mode("overwrite").parquet(f"{out}/training_loss")
+    model = fit_cells(spark, features, out, seed)
 
     scored = model.transform(features).select(*[f.name for f in SCORED_SCHEMA])
     write_csv_table(scored, f"{out}/scored_cells_csv")
