@@ -157,7 +157,8 @@ def search_index(index: DataFrame, items: DataFrame, item_id: str = "item_id", t
     ``near`` where at least ``near_words`` words of a whole window stand within
     ``near_slop`` words of their place, seen from one of its rarest words; near
     spans cover the exact ones too.  Items of one id count as one item, a NULL id
-    being an id of its own.  Items are taken in blocks, so they may be many.
+    being an id of its own.  Items are taken in blocks, so they may be many: each
+    block's matches are written before the next block is fetched.
     """
     if window + near_slop >= GAP:
         raise ValueError(f"a window and its slop must stay below {GAP} words")
@@ -189,7 +190,7 @@ def search_index(index: DataFrame, items: DataFrame, item_id: str = "item_id", t
                         names=schema.names)
         return run
 
-    parts = [index.mapInArrow(searching(b), schema) for b in phrase_blocks(items, item_id, text, window)]
+    parts = [stored(index.mapInArrow(searching(b), schema), "block_matches") for b in phrase_blocks(items, item_id, text, window)]
     if len(parts) > 1:
         others = [F.first(c).alias(c) for c in row.names]
         found = reduce(DataFrame.union, parts).groupBy("segment", "row").agg(

@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 from gpsflow.session import fresh_path
 from gpsflow.sources.tracks import stored, table_path
 
-RECORDS_A_FILE = 10_000
+#: Records are written in blocks of about this many bytes, and a file takes so many blocks.
+BLOCK_BYTES = 8 << 20
+BLOCKS_A_FILE = 16
 END = b"\r\n\r\n"
 GZIP = b"\x1f\x8b\x08"
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
@@ -51,13 +53,14 @@ def warc_record(record_id: str, uri: str | None, date: str, payload: bytes, refe
 
 
 def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
-                   min_bytes: int = 0) -> None:
+                   min_bytes: int = 0, block_bytes: int = BLOCK_BYTES) -> None:
     """Write one record per row of ``pages`` to WARC files under ``path``.
 
     Of rows whose payloads are equal and have at least ``min_bytes`` bytes, those
     with the smallest id become responses and all others revisits that refer to
     it.  A NULL payload is an empty one; a row without an id is a response with a
-    random record id.  Only digests are shuffled to find equal payloads.
+    random record id.  Only digests are shuffled to find equal payloads.  A file ends
+    after BLOCKS_A_FILE blocks of ``block_bytes``, each exceeded by one record at most.
     """
     pages = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html"))
     sha1 = F.sha1(F.col("html").cast("binary"))
@@ -71,13 +74,19 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches):
+        block, size = [], 0
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([
-                warc_record(f"urn:page:{i}" if i is not None else f"urn:uuid:{uuid.uuid4()}", uri, date, text.encode(),
-                            first and f"urn:page:{first}").decode()
-                for i, uri, text, first in zip(*(c.to_pylist() for c in batch.columns))], pa.string())], names=["value"])
-
-    rows.mapInArrow(run, "value string").write.option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_A_FILE).text(path)
+            for i, uri, text, first in zip(*(c.to_pylist() for c in batch.columns)):
+                record_id = f"urn:page:{i}" if i is not None else f"urn:uuid:{uuid.uuid4()}"
+                block.append(warc_record(record_id, uri, date, text.encode(), first and f"urn:page:{first}"))
+                size += len(block[-1])
+                if size >= block_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([END.join(block).decode()], pa.string())], names=["value"])
+                    block, size = [], 0
+        if block:
+            yield pa.RecordBatch.from_arrays([pa.array([END.join(block).decode()], pa.string())], names=["value"])
+
+    rows.mapInArrow(run, "value string").write.option("lineSep", END.decode()).option("maxRecordsPerFile", BLOCKS_A_FILE).text(path)
 
 
 def _fields(head: bytes) -> dict[str, str]:

@@ -23,6 +23,16 @@ def test_round_trip_with_revisits(spark, tmp_path):
         assert first or bytes(r.payload) == payload
 
 
+def test_files_are_cut_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCKS_A_FILE", 2)
+    pages = spark.range(60).selectExpr("id AS page_id", "'http://a/' AS url", "concat(id, repeat('x', CAST(id * 100 AS int))) AS html")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "w"), block_bytes=20_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "w").glob("part-*")]
+    assert len(sizes) > 3 and max(sizes) < 2 * (20_000 + 7_000)
+    got = warc.read_archives(spark, str(tmp_path / "w")).where("problem IS NULL").collect()
+    assert {r.record_id: len(r.payload) for r in got} == {f"urn:page:{k}": len(str(k)) + 100 * k for k in range(60)} and len(got) == 60
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "w"))
     assert warc.read_archives(spark, str(tmp_path / "w")).count() == 0
