@@ -23,6 +23,8 @@ from gpsflow.llm.words import BYTES, IS_UPPER, IS_WORD, LOWER, HASH_BASE, Words,
 from gpsflow.sources.tracks import stored, table_path
 
 TRAINING_ROWS = 50_000
+#: Bytes of text looked at together: the features need about fifty times as much memory.
+FEATURE_BYTES = 1 << 20
 TREES, DEPTH = 20, 3
 NEAR = 6
 THRESHOLD = 0.5
@@ -91,7 +93,7 @@ def first_contexts(texts: DataFrame) -> DataFrame:
     """
     def run(batches):
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", FEATURE_BYTES):
                 words = split_words(piece["text"])
                 rows, h = words.rows, words.hashes
                 order = np.lexsort((h, rows))
@@ -175,7 +177,7 @@ def featured(docs: DataFrame, keep: list[str], features, names: list[str], text:
 
     def run(batches):
         for batch in batches:
-            for piece in pieces(batch, "__text"):
+            for piece in pieces(batch, "__text", FEATURE_BYTES):
                 found = features(piece["__text"])
                 yield pa.RecordBatch.from_arrays(
                     [*piece.columns[:-1], *(pa.array(np.asarray(found[f], np.float64)) for f in names)], names=schema.names)
