@@ -65,7 +65,7 @@ def streaming_physical_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_end_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every silence of a trip so far; its driver counts as free from then on."""
-    root = job_path(spark, "trip_end_events", folder)
+    root = job_path(spark, "trip_sessions", folder)
     out = os.path.join(root, "silences")
     start_trip_silences(_stream(spark, folder), out, os.path.join(root, "_checkpoint"), available_now=True).awaitTermination()
     return spark.read.schema(SILENCE_SCHEMA).parquet(out)

@@ -162,3 +162,31 @@ def test_trip_is_silent_just_after_ten_minutes(spark, tmp_path):
     assert _signals(spark, str(tmp_path / "points"), tmp_path) == set()
     land("b.parquet", [(4, None, due + pd.Timedelta(milliseconds=1))])
     assert _signals(spark, str(tmp_path / "points"), tmp_path) == {(2, 2**62 + 1, start, None, 2)}
+
+
+def test_trip_silences_count_microseconds(spark, tmp_path):
+    start, wait = pd.Timestamp("2026-03-02 08:00:00"), pd.Timedelta(minutes=10)
+    os.mkdir(tmp_path / "points")
+
+    def signals(point_id, trip, at):
+        row = pd.DataFrame({"point_id": [point_id], "randomized_id": pd.array([trip], dtype="Int64"), "received_at": [at]})
+        row.astype({"received_at": "datetime64[us]"}).to_parquet(tmp_path / "points" / f"{point_id}.parquet")
+        return _signals(spark, str(tmp_path / "points"), tmp_path)
+
+    just_later = start + 2 * wait + pd.Timedelta(microseconds=1)
+    assert signals(1, 7, start) == signals(2, None, start + wait) == signals(3, 7, start + wait) == set()
+    assert signals(4, 7, just_later) == signals(5, None, just_later + wait) == {(3, 7, start + wait, None, 2)}
+    far = pd.Timestamp("9999-12-31").as_unit("us")  # made up: an arrival from a broken clock
+    assert signals(6, None, far) == {(3, 7, start + wait, None, 2), (4, 7, just_later, None, 1)}
+
+
+def test_trips_reach_the_streaming_state_as_few_rows_without_python(spark, tmp_path, capsys):
+    """Sessions are merged below the shuffle, and no Python, whose time would grow with the trips, runs up to the state."""
+    times = pd.date_range("2026-03-02 08:00", periods=30, freq="1min").astype("datetime64[us]")
+    os.mkdir(tmp_path / "points")
+    pd.DataFrame({"point_id": range(30), "randomized_id": 7, "received_at": times}).to_parquet(tmp_path / "points" / "a.parquet")
+    query = start_trip_silences(SP.point_stream(spark, str(tmp_path / "points")), f"{tmp_path}/out", f"{tmp_path}/_checkpoint", available_now=True)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "MergingSessions" in plan[plan.index("Exchange"):] and "Python" not in plan[plan.index("SessionWindowStateStoreSave"):]
